@@ -104,8 +104,14 @@ def load_feed(
 
 
 def quarantine(spark: SparkSession, bad: DataFrame, root: str, label: str | None = None) -> str:
-    """Write rejected rows as a new snapshot of a quarantine table."""
-    return SnapshotStore(spark, root).write(bad, label=label)
+    """Write rejected rows as a new snapshot of a quarantine table.
+
+    With a `label` (a stream's batch id) a complete snapshot of that label is kept
+    as it is, so a replayed batch is not set aside twice.
+    """
+    store = SnapshotStore(spark, root)
+    existing = store.find(label) if label else None
+    return existing if existing is not None else store.write(bad, label=label)
 
 
 def _parquet_load(spark: SparkSession, data_dir: str, operation: str, order_by: Sequence[str]) -> DataFrame:
