@@ -26,8 +26,13 @@ def split_tags(c: Column | str) -> Column:
 
 
 def to_set(c: Column | str) -> Column:
-    """Distinct non-NULL elements in code-point order, NULL when none is left."""
-    s = F.array_sort(F.array_distinct(F.array_compact(as_col(c))))
+    """Distinct non-NULL elements in code-point order, NULL when none is left.
+
+    `array_except` with a one-NULL array drops NULLs and repeats in one native pass,
+    and `sort_array` sorts with the type's own ordering; both stay in generated code,
+    where `array_sort` without a comparator would run an interpreted lambda.
+    """
+    s = F.sort_array(F.array_except(as_col(c), F.array(F.lit(None).cast("string"))))
     return F.when(F.size(s) > 0, s)
 
 

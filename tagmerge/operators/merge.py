@@ -94,18 +94,15 @@ def reduce_rows(
     if len(set_columns) != 1:
         raise ValueError("append and remove take exactly one set column")
     (sc,) = set_columns
-    pairs = rows.select(
-        *key, F.explode_outer(sc).alias("_e"), *[v.alias(n) for n, v in versions.items()]
-    )
     if versions:
-        per_pair = pairs.groupBy(*key, "_e").agg(*[F.max(n).alias(n) for n in versions])
+        projected = rows.select(*key, *[v.alias(n) for n, v in versions.items()])
+        per_key = projected.groupBy(*key).agg(*[F.max(n).alias(n) for n in versions])
     else:
-        per_pair = pairs.distinct()
-    return (
-        per_pair.groupBy(*key)
-        .agg(F.collect_list("_e").alias(_incoming_set(sc)), *[F.max(n).alias(n) for n in versions])
-        .withColumn(_HIT, F.lit(True))
-    )
+        per_key = rows.select(*key).distinct()
+    # Distinct pairs need no aggregation buffer, so they reduce in a hash aggregate.
+    pairs = rows.select(*key, F.explode(sc).alias("_e")).where(F.col("_e").isNotNull()).distinct()
+    elements = pairs.groupBy(*key).agg(F.collect_list("_e").alias(_incoming_set(sc)))
+    return per_key.join(elements, on=key, how="left").withColumn(_HIT, F.lit(True))
 
 
 def initial_state(
