@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "preview_device_table": device_reports.preview_device_table,
     "device_table_summary": device_reports.device_table_summary,
     "unreachable_device_keys": device_reports.unreachable_device_keys,
+    "tag_audience": device_reports.tag_audience,
     "filter_short_ids": device_reports.filter_short_ids,
     "normalize_lookup_ids": device_reports.normalize_lookup_ids,
     "count_id_lines": device_reports.count_id_lines,

@@ -27,8 +27,8 @@ from tagmerge.sources.feed import (
     read_json_feed,
     read_parquet_feed,
 )
-from tagmerge.sources.snapshots import SnapshotStore
-from tagmerge.workspace import new_run_dir
+from tagmerge.sources.snapshots import SnapshotStore, read_snapshot
+from tagmerge.workspace import bucket_count, new_run_dir
 
 SEQ_ORDER = ("seq",)
 EVENT_TIME_ORDER = ("ts", "seq")
@@ -68,11 +68,12 @@ def load_records(
     check_operation(operation)
     valid, obs = _counted(records, "feed")
     merged = merge_feed(table, valid, operation, order_by)
-    path = SnapshotStore(spark, store_root).write(merged, sort_by=list(DEVICE_KEY))
+    store = SnapshotStore(spark, store_root, key=list(DEVICE_KEY), buckets=bucket_count(spark))
+    path = store.write(merged)
     report = dict(obs.get)
     report["operation"] = operation.lower()
     _write_report(spark, path, report)
-    return spark.read.parquet(path)
+    return read_snapshot(spark, path)
 
 
 def load_feed(
@@ -184,7 +185,7 @@ def create_device_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = merge_rows(None, valid, DEVICE_KEY, "upsert", (DEVICE_SET,), DEVICE_VALUES, SEQ_ORDER)
     table = table.select("did", "tag", "os")
     path = SnapshotStore(spark, new_run_dir(spark, "device_tags")).create(table, sort_by=list(DEVICE_KEY))
-    return spark.read.parquet(path)
+    return read_snapshot(spark, path)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +224,7 @@ def replay_daily_loads(spark: SparkSession, data_dir: str, store_root: str | Non
     after the last day whose snapshot is complete.
     """
     root = store_root or new_run_dir(spark, "device_tags")
-    store = SnapshotStore(spark, root)
+    store = SnapshotStore(spark, root, key=list(DEVICE_KEY), buckets=bucket_count(spark))
     feed = read_table(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq", "ts")
     day = F.to_date(F.col("ts"))
     days = [r["d"] for r in feed.where(F.col("ts").isNotNull()).select(day.alias("d")).distinct().orderBy("d").collect()]
@@ -234,13 +235,13 @@ def replay_daily_loads(spark: SparkSession, data_dir: str, store_root: str | Non
         if label in done:
             continue
         previous = store.latest_path()
-        base = spark.read.parquet(previous) if previous else table
+        base = read_snapshot(spark, previous) if previous else table
         start, end = F.lit(d).cast("timestamp"), F.lit(d + datetime.timedelta(days=1)).cast("timestamp")
         rows = feed.where((F.col("ts") >= start) & (F.col("ts") < end))
         records = feed_records(rows, SEQ_ORDER).where(is_valid_key("did"))
-        store.write(merge_feed(base, records, "upsert", SEQ_ORDER).select("did", "tag", "os"), label=label, sort_by=["did"])
+        store.write(merge_feed(base, records, "upsert", SEQ_ORDER).select("did", "tag", "os"), label=label)
     latest = store.latest_path()
-    return spark.read.parquet(latest) if latest else table
+    return read_snapshot(spark, latest) if latest else table
 
 
 def export_to_keyed_store(

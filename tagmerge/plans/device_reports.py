@@ -65,6 +65,16 @@ def device_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.unionByName(tags).agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in cols])
 
 
+def tag_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience size per tag: how many stored devices hold each tag.
+
+    Sets hold each tag once, so counting exploded elements counts devices. A tag held
+    by most devices is reduced map-side to one partial count per task.
+    """
+    table = read_table(spark, data_dir, "device_tags")
+    return table.select(F.explode("tag").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n_devices"))
+
+
 def unreachable_device_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ids no lookup can produce: too short, or changed by the lookup's case rule."""
     table = read_table(spark, data_dir, "device_tags")

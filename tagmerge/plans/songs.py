@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagmerge.operators.merge import merge_rows
 from tagmerge.operators.shape import bind_by_position, create_table
 from tagmerge.plans.tables import PLAYLIST_KEY, SONG_KEY, SONG_SCHEMA, WORD_COLUMNS, read_table
-from tagmerge.sources.snapshots import SnapshotStore
+from tagmerge.sources.snapshots import SnapshotStore, read_snapshot
 from tagmerge.workspace import new_run_dir
 
 
@@ -21,7 +21,7 @@ def create_song_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "song_rows")
     table = create_table(spark, SONG_SCHEMA, SONG_KEY, rows, set_columns=("tags",), order_by=("ts",))
     path = SnapshotStore(spark, new_run_dir(spark, "songs")).create(table, sort_by=list(SONG_KEY))
-    return spark.read.parquet(path)
+    return read_snapshot(spark, path)
 
 
 def collect_song_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def save_word_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     tuples = bind_by_position(read_table(spark, data_dir, "word_tuples"), WORD_COLUMNS)
     words = merge_rows(None, tuples.where(F.col("word").isNotNull()), ("word",), "upsert", (), ("cnt",))
     path = SnapshotStore(spark, new_run_dir(spark, "words")).write(words, sort_by=["word"])
-    return spark.read.parquet(path)
+    return read_snapshot(spark, path)

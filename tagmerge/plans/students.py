@@ -21,7 +21,7 @@ from tagmerge.operators.changes import (
 from tagmerge.operators.shape import add_column, drop_column, select_where, truncate
 from tagmerge.plans.device_loads import quarantine
 from tagmerge.plans.tables import STUDENT_COLUMNS, STUDENT_KEY, read_table
-from tagmerge.sources.snapshots import SnapshotStore
+from tagmerge.sources.snapshots import SnapshotStore, read_snapshot
 from tagmerge.workspace import new_run_dir
 
 
@@ -51,7 +51,7 @@ def apply_student_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine(spark, invalid_student_changes(changes), f"{root}/_quarantine")
     result = apply_changes(students, changes, STUDENT_KEY, STUDENT_COLUMNS, CHANGE_OPS)
     path = SnapshotStore(spark, root).write(result, sort_by=[STUDENT_KEY])
-    return spark.read.parquet(path)
+    return read_snapshot(spark, path)
 
 
 def insert_students(spark: SparkSession, data_dir: str) -> DataFrame:

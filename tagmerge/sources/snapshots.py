@@ -5,21 +5,30 @@ new folder, never over the one being read, and Spark marks it complete with `_SU
 only after every file is committed. Readers take the newest complete snapshot, so a job
 that stops half way leaves the previous version readable. One writer at a time is
 assumed; version numbers are never reused, even for a snapshot that never completed.
+
+A store given a key and a bucket count writes its snapshots hash-bucketed and sorted by
+the key, and records that layout in `_layout.json`. Readers register such a snapshot
+as an external bucketed table, so a later join or aggregation on the key reads each
+bucket in place instead of shuffling the whole table again.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6,})(?:-(.+))?$")
 SUCCESS_MARKER = "_SUCCESS"
+LAYOUT_FILE = "_layout.json"
 
 
 class _Fs:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
+        self._utils = jvm.org.apache.commons.io.IOUtils
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self.root = self._path_cls(path)
         self.fs = self.root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,6 +39,23 @@ class _Fs:
     def exists(self, p: str) -> bool:
         return bool(self.fs.exists(self.path(p)))
 
+    def read_text(self, p: str) -> str | None:
+        path = self.path(p)
+        if not self.fs.exists(path):
+            return None
+        stream = self.fs.open(path)
+        try:
+            return bytes(self._utils.toByteArray(stream)).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write_text(self, p: str, text: str) -> None:
+        out = self.fs.create(self.path(p), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     def children(self) -> list[str]:
         if not self.fs.exists(self.root):
             return []
@@ -37,11 +63,13 @@ class _Fs:
 
 
 class SnapshotStore:
-    """The snapshots of one table under `root`."""
+    """The snapshots of one table under `root`; bucketed by `key` when `buckets` is given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: list[str] | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = list(key) if key else None
+        self.buckets = buckets if key else None
         self._fs = _Fs(spark, self.root)
 
     def _versions(self) -> list[tuple[int, str, str | None]]:
@@ -72,7 +100,7 @@ class SnapshotStore:
         path = self.latest_path()
         if path is None:
             raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        return self.spark.read.parquet(path)
+        return read_snapshot(self.spark, path)
 
     def write(self, df: DataFrame, label: str | None = None, sort_by: list[str] | None = None) -> str:
         """Write `df` as the next snapshot and return its path.
@@ -84,19 +112,53 @@ class SnapshotStore:
         n = versions[-1][0] + 1 if versions else 1
         name = f"v{n:06d}" + (f"-{label}" if label else "")
         path = f"{self.root}/{name}"
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        out.write.mode("errorifexists").parquet(path)
+        if self.buckets:
+            self._write_bucketed(df, path)
+        else:
+            out = df.sortWithinPartitions(*sort_by) if sort_by else df
+            out.write.mode("errorifexists").parquet(path)
         return path
 
+    def _write_bucketed(self, df: DataFrame, path: str) -> None:
+        table = _table_name(path)
+        writer = df.write.mode("errorifexists").format("parquet").option("path", path)
+        writer.bucketBy(self.buckets, *self.key).sortBy(*self.key).saveAsTable(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        layout = {"bucket_columns": self.key, "buckets": self.buckets, "columns": _ddl(df)}
+        self._fs.write_text(f"{path}/{LAYOUT_FILE}", json.dumps(layout))
+
     def create(self, df: DataFrame, sort_by: list[str] | None = None) -> str:
         """Write the first snapshot; if a complete one exists already, keep it and write nothing."""
         existing = self.latest_path()
         return existing if existing is not None else self.write(df, sort_by=sort_by)
 
 
+def _table_name(path: str) -> str:
+    return "tagmerge_snapshot_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """One snapshot's rows; a bucketed snapshot keeps its bucketing for the planner."""
+    text = _Fs(spark, path).read_text(f"{path}/{LAYOUT_FILE}")
+    if text is None:
+        return spark.read.parquet(path)
+    layout = json.loads(text)
+    table = _table_name(path)
+    cols = ", ".join(f"`{c}`" for c in layout["bucket_columns"])
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({layout['columns']}) USING parquet "
+        f"CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {int(layout['buckets'])} BUCKETS LOCATION '{path}'"
+    )
+    return spark.table(table)
+
+
 def save_snapshot(spark: SparkSession, df: DataFrame, root: str, sort_by: list[str] | None = None) -> DataFrame:
     """Persist `df` as a new snapshot of the table at `root` and read it back."""
-    return spark.read.parquet(SnapshotStore(spark, root).write(df, sort_by=sort_by))
+    return read_snapshot(spark, SnapshotStore(spark, root).write(df, sort_by=sort_by))
 
 
 def scan_table(spark: SparkSession, root: str) -> DataFrame:

@@ -32,3 +32,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, for one run of one job."""
     return f"{shared_root(spark)}/tagmerge/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets for keyed snapshots: the session's shuffle partitions, so that a join's
+    other side is shuffled straight into the table's buckets."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
