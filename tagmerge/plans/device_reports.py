@@ -9,7 +9,7 @@ from tagmerge.functions import is_lookup_line, normalize_lookup_id, tag_count as
 from tagmerge.operators.lookup import bulk_lookup, lookup_keys, point_lookup as point_lookup_rows
 from tagmerge.operators.shape import preview, select_where
 from tagmerge.plans.device_loads import SEQ_ORDER, load_records
-from tagmerge.plans.tables import read_table
+from tagmerge.plans.tables import read_input, read_table
 from tagmerge.sources.feed import feed_records
 from tagmerge.sources.id_lists import read_id_lists
 from tagmerge.sources.snapshots import save_snapshot as save_table_snapshot
@@ -112,7 +112,7 @@ def lookup_id_files(spark: SparkSession, ids_path: str, table: DataFrame) -> Dat
 def bulk_lookup_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the tag feed to the device table, then look up every listed id in the new snapshot."""
     table = read_table(spark, data_dir, "device_tags")
-    records = feed_records(read_table(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq"), SEQ_ORDER)
+    records = feed_records(read_input(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq"), SEQ_ORDER)
     appended = load_records(spark, table, records, new_run_dir(spark, "device_tags"), "append", SEQ_ORDER)
     return bulk_lookup(read_table(spark, data_dir, "lookup_lines"), appended)
 

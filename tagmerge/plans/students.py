@@ -20,13 +20,13 @@ from tagmerge.operators.changes import (
 )
 from tagmerge.operators.shape import add_column, drop_column, select_where, truncate
 from tagmerge.plans.device_loads import quarantine
-from tagmerge.plans.tables import STUDENT_COLUMNS, STUDENT_KEY, read_table
+from tagmerge.plans.tables import STUDENT_COLUMNS, STUDENT_KEY, read_input, read_table
 from tagmerge.sources.snapshots import SnapshotStore, read_snapshot
 from tagmerge.workspace import new_run_dir
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "students"), read_table(spark, data_dir, "student_changes")
+    return read_table(spark, data_dir, "students"), read_input(spark, data_dir, "student_changes")
 
 
 def invalid_student_changes(changes: DataFrame) -> DataFrame:

@@ -44,3 +44,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal an input over the session's cores when it arrives in fewer splits than that.
+
+    A small file with one row group is read by one task, which would then also do all
+    the row-wise preparation and the map-side reduction alone. An input that already
+    splits into at least as many tasks as there are cores, as any large input does, is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An incoming table (a feed or a change log), spread over the cores if it is too narrow."""
+    return spread(read_table(spark, data_dir, name))
