@@ -113,9 +113,12 @@ def initial_state(
     value_columns: Sequence[str] = (),
     order_types: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
-    """A stored table as merge state: replaced columns carry a version below any load."""
+    """A stored table as merge state: replaced columns carry a version below any load.
+
+    Columns the merge does not write are carried along unchanged.
+    """
     replaced = _replaced(mode, set_columns, value_columns)
-    kept = [c for c in set_columns if c not in replaced]
+    kept = [c for c in table.columns if c not in key and c not in replaced]
 
     def stored(c: str) -> Column:
         return F.struct(
@@ -136,15 +139,19 @@ def combine_state(
     """Merge reduced rows into a state; one full outer join on the key."""
     key = list(key)
     replaced = _replaced(mode, set_columns, value_columns)
+    versions = {version_column(c) for c in replaced}
     s, n = state.alias("s"), inc.alias("n")
     hit = F.col(f"n.{_HIT}").isNotNull()
     cols = []
-    for c in set_columns:
-        if c in replaced:
+    for c in state.columns:
+        if c in key or c in versions:
             continue
-        incoming = F.col(f"n.{_incoming_set(c)}")
-        merged = set_union(F.col(f"s.{c}"), incoming) if mode == APPEND else set_minus(F.col(f"s.{c}"), incoming)
-        cols.append(F.when(hit, merged).otherwise(F.col(f"s.{c}")).alias(c))
+        if c in set_columns:
+            incoming = F.col(f"n.{_incoming_set(c)}")
+            merged = set_union(F.col(f"s.{c}"), incoming) if mode == APPEND else set_minus(F.col(f"s.{c}"), incoming)
+            cols.append(F.when(hit, merged).otherwise(F.col(f"s.{c}")).alias(c))
+        else:
+            cols.append(F.col(f"s.{c}").alias(c))
     for c in replaced:
         vc = version_column(c)
         cols.append(F.greatest(F.col(f"s.{vc}"), F.col(f"n.{vc}")).alias(vc))
@@ -162,10 +169,9 @@ def materialize(
 ) -> DataFrame:
     """The table a state stands for, with columns in `columns` order."""
     replaced = _replaced(mode, set_columns, value_columns)
-    exprs = {k: F.col(k) for k in key}
-    for c in set_columns:
-        if c not in replaced:
-            exprs[c] = F.col(c)
+    versions = {version_column(c) for c in replaced}
+    hidden = versions | {_HIT} | {_incoming_set(c) for c in set_columns}
+    exprs = {c: F.col(c) for c in state.columns if c not in hidden}
     for c in replaced:
         exprs[c] = F.col(f"{version_column(c)}.v")
     order = list(columns) if columns is not None else list(exprs)
