@@ -96,6 +96,13 @@ def reduce_changes(changes: DataFrame, key: str, columns: Sequence[str]) -> Data
     return changes.groupBy(key).agg(*aggs).withColumn(_STORED, F.lit(False))
 
 
+def merge_change_increments(incs: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Several reduced change increments (stacked rows) as one per key: each maximum."""
+    aggs = [F.max(_DELETED).alias(_DELETED), F.max(_WRITTEN).alias(_WRITTEN)]
+    aggs += [F.max(version_column(c)).alias(version_column(c)) for c in columns]
+    return incs.groupBy(key).agg(*aggs).withColumn(_STORED, F.lit(False))
+
+
 def change_state(table: DataFrame, key: str, columns: Sequence[str], seq_type: str = "bigint") -> DataFrame:
     """A stored table as change state: every cell is a change older than any logged one."""
     no_seq = F.lit(None).cast(seq_type)

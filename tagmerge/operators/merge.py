@@ -105,6 +105,27 @@ def reduce_rows(
     return per_key.join(elements, on=key, how="left").withColumn(_HIT, F.lit(True))
 
 
+def merge_increments(
+    incs: DataFrame,
+    key: Sequence[str],
+    mode: str,
+    set_columns: Sequence[str] = (),
+    value_columns: Sequence[str] = (),
+) -> DataFrame:
+    """Several reduced increments of the same keys (stacked rows) as one per key.
+
+    Versions take their maximum and incoming sets their union, so folding the merged
+    increment into a state equals folding each increment in turn, in any order.
+    """
+    replaced = _replaced(mode, set_columns, value_columns)
+    aggs = [F.max(version_column(c)).alias(version_column(c)) for c in replaced]
+    for c in set_columns:
+        if c not in replaced:
+            incoming = _incoming_set(c)
+            aggs.append(F.array_distinct(F.flatten(F.collect_list(incoming))).alias(incoming))
+    return incs.groupBy(*key).agg(*aggs).withColumn(_HIT, F.lit(True))
+
+
 def initial_state(
     table: DataFrame,
     key: Sequence[str],

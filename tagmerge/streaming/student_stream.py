@@ -1,9 +1,9 @@
 """Apply a change log that arrives as a stream, out of order, to the student table.
 
-The state kept between micro-batches holds, per key, the last row delete, the last
-write and each column's last change with its `seq`. Folding a micro-batch takes the
-greater of each, so a late change with a smaller `seq` lands exactly where it would
-have in one batch, and a repeated change changes nothing.
+Each micro-batch is reduced to, per key, the last row delete, the last write and each
+column's last change with its `seq`, and committed as a delta of the table. Folding
+takes the greater of each, so a late change with a smaller `seq` lands exactly where
+it would have in one batch, and a repeated change changes nothing.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from tagmerge.operators.changes import (
     change_state,
     combine_changes,
     materialize_changes,
+    merge_change_increments,
     reduce_changes,
     valid_changes,
 )
 from tagmerge.plans.device_loads import quarantine
 from tagmerge.plans.tables import STUDENT_COLUMNS, STUDENT_KEY
-from tagmerge.streaming.micro_batches import batch_label, fold_stream
+from tagmerge.streaming.micro_batches import COMPACT_EVERY, Fold, batch_label, fold_stream
 
 
 def stream_changes(
@@ -32,6 +33,7 @@ def stream_changes(
     columns: tuple[str, ...] = STUDENT_COLUMNS,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Fold change-log Parquet files arriving under `source_path` into `table`.
 
@@ -49,18 +51,14 @@ def stream_changes(
         bad = change_problems(batch, key, columns).select("seq", key, "op", "reason")
         quarantine(spark, bad, f"{store_root}/_quarantine", label=batch_label(batch_id))
 
-    def fold(state: DataFrame, batch: DataFrame, _batch_id: int) -> DataFrame:
-        return combine_changes(state, reduce_changes(valid_changes(batch, key, columns), key, columns), key, columns)
-
+    fold = Fold(
+        initial=lambda: change_state(table, key, columns, seq_type),
+        reduce=lambda batch: reduce_changes(valid_changes(batch, key, columns), key, columns),
+        merge=lambda incs: merge_change_increments(incs, key, columns),
+        combine=lambda state, inc: combine_changes(state, inc, key, columns),
+    )
     state = fold_stream(
-        spark,
-        stream,
-        store_root,
-        lambda: change_state(table, key, columns, seq_type),
-        fold,
-        sort_by=[key],
-        trigger=trigger,
-        on_batch=set_aside,
+        spark, stream, store_root, fold, key=[key], trigger=trigger, on_batch=set_aside, compact_every=compact_every
     )
     types = dict((f.name, f.dataType) for f in table.schema.fields)
     out = materialize_changes(state, key, columns)

@@ -59,6 +59,16 @@ def test_stream_equals_one_shot_and_resumes(spark, scratch):
         assert len(labels) == len(set(labels)) == 3
 
 
+def test_compaction_keeps_the_result(spark, scratch):
+    source, store = f"{scratch}/compact/feed", f"{scratch}/compact/table"
+    for b in BATCHES:
+        _write_batch(spark, b, source)
+    out = stream_feed_merge(spark, source, _table(spark), store, "append", max_files_per_trigger=1, compact_every=2)
+    assert _as_dict(out) == _one_shot(spark, "append")
+    labels = [label for _, _, label in SnapshotStore(spark, store).complete()]
+    assert [label.split("-")[0] for label in labels] == ["delta", "base", "delta"]
+
+
 def test_late_rows_never_replace_newer_ones(spark, scratch):
     source, store = f"{scratch}/late/feed", f"{scratch}/late/table"
     _write_batch(spark, [("k1", "new", 1, 100)], source)
