@@ -88,13 +88,32 @@ class SnapshotStore:
         return [v for v in self._versions() if self.is_complete(v[1])]
 
     def latest_path(self) -> str | None:
-        done = self.complete()
-        return f"{self.root}/{done[-1][1]}" if done else None
+        """The newest complete snapshot; checks markers from the newest version down."""
+        for _, name, _ in reversed(self._versions()):
+            if self.is_complete(name):
+                return f"{self.root}/{name}"
+        return None
 
     def find(self, label: str) -> str | None:
         """Path of the newest complete snapshot written under `label`, if any."""
-        hits = [v for v in self.complete() if v[2] == label]
-        return f"{self.root}/{hits[-1][1]}" if hits else None
+        for _, name, lab in reversed(self._versions()):
+            if lab == label and self.is_complete(name):
+                return f"{self.root}/{name}"
+        return None
+
+    def complete_since(self, is_start) -> list[tuple[int, str, str | None]]:
+        """Complete snapshots from the newest one whose label satisfies `is_start` on.
+
+        Markers are checked from the newest version down and the walk stops at that
+        snapshot, so the cost follows the versions written since, not the history.
+        """
+        out = []
+        for version in reversed(self._versions()):
+            if self.is_complete(version[1]):
+                out.append(version)
+                if version[2] is not None and is_start(version[2]):
+                    break
+        return list(reversed(out))
 
     def read(self) -> DataFrame:
         path = self.latest_path()
