@@ -72,7 +72,7 @@ JOBS: dict[str, Job] = {
 _SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """DuckDB SQL stating what job `name` returns over the same tables, if there is one."""
     path = _SQL_DIR / f"{name}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from tagmerge.jobs import JOBS, reference_sql
+from tagmerge.jobs import JOBS, expected_sql
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-CHECKED = sorted(name for name in JOBS if reference_sql(name) is not None)
+CHECKED = sorted(name for name in JOBS if expected_sql(name) is not None)
 
 
 def _folders():
@@ -19,6 +19,6 @@ def _folders():
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_expected_sql(spark, name):
     for folder in _folders():
-        assert_same(JOBS[name](spark, folder), folder, reference_sql(name))
+        assert_same(JOBS[name](spark, folder), folder, expected_sql(name))
