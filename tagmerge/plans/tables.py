@@ -55,7 +55,12 @@ def spread(df: DataFrame) -> DataFrame:
     returned unchanged, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hashing whole rows spreads them evenly and, unlike round-robin, needs no sort to
+    # give the same partitions when a task is retried.
+    hashable = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
+    return df.repartition(cores, *hashable) if hashable else df.repartition(cores)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
