@@ -118,7 +118,7 @@ def quarantine(spark: SparkSession, bad: DataFrame, root: str, label: str | None
 def _parquet_load(spark: SparkSession, data_dir: str, operation: str, order_by: Sequence[str]) -> DataFrame:
     check_operation(operation)
     table = read_table(spark, data_dir, "device_tags")
-    feed = read_input(spark, data_dir, "tag_feed").select("did", "tags", "os", *order_by)
+    feed = read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", *order_by])
     records = feed_records(feed, tuple(order_by))
     return load_records(spark, table, records, new_run_dir(spark, "device_tags"), operation, order_by)
 
@@ -180,7 +180,7 @@ def load_json_feed_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_device_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first full load: the device table built from the feed alone, one row per key."""
-    records = feed_records(read_input(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq"), SEQ_ORDER)
+    records = feed_records(read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq"]), SEQ_ORDER)
     valid = records.where(is_valid_key("did"))
     table = merge_rows(None, valid, DEVICE_KEY, "upsert", (DEVICE_SET,), DEVICE_VALUES, SEQ_ORDER)
     table = table.select("did", "tag", "os")
@@ -195,7 +195,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     (a left join from the feed side) instead of comparing two whole tables.
     """
     table = read_table(spark, data_dir, "device_tags")
-    records = feed_records(read_input(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq"), SEQ_ORDER)
+    records = feed_records(read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq"]), SEQ_ORDER)
     inc = reduce_rows(records.where(is_valid_key("did")), DEVICE_KEY, REPLACE, (DEVICE_SET,), DEVICE_VALUES, SEQ_ORDER)
     after = inc.select("did", F.col("__tag.v").alias("tag_after"), F.col("__os.v").alias("os_after"))
     before = table.select("did", F.lit(True).alias("_stored"), F.col("tag").alias("tag_before"), F.col("os").alias("os_before"))
@@ -225,7 +225,7 @@ def replay_daily_loads(spark: SparkSession, data_dir: str, store_root: str | Non
     """
     root = store_root or new_run_dir(spark, "device_tags")
     store = SnapshotStore(spark, root, key=list(DEVICE_KEY), buckets=bucket_count(spark))
-    feed = read_input(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq", "ts")
+    feed = read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq", "ts"])
     day = F.to_date(F.col("ts"))
     days = [r["d"] for r in feed.where(F.col("ts").isNotNull()).select(day.alias("d")).distinct().orderBy("d").collect()]
     done = {label for _, _, label in store.complete()}
@@ -258,7 +258,7 @@ def export_to_keyed_store(
     default file formats the target folder is read back.
     """
     table = read_table(spark, data_dir, "device_tags")
-    records = feed_records(read_input(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq"), SEQ_ORDER)
+    records = feed_records(read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq"]), SEQ_ORDER)
     merged = merge_feed(table, records.where(is_valid_key("did")), "upsert", SEQ_ORDER)
     out = target or new_run_dir(spark, "keyed_store")
     writer = merged.repartition("did").sortWithinPartitions("did").write.format(format).options(**(options or {}))

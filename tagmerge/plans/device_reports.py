@@ -112,7 +112,7 @@ def lookup_id_files(spark: SparkSession, ids_path: str, table: DataFrame) -> Dat
 def bulk_lookup_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the tag feed to the device table, then look up every listed id in the new snapshot."""
     table = read_table(spark, data_dir, "device_tags")
-    records = feed_records(read_input(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq"), SEQ_ORDER)
+    records = feed_records(read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq"]), SEQ_ORDER)
     appended = load_records(spark, table, records, new_run_dir(spark, "device_tags"), "append", SEQ_ORDER)
     return bulk_lookup(read_table(spark, data_dir, "lookup_lines"), appended)
 

@@ -5,6 +5,8 @@ A data folder holds one Parquet table per name, `<folder>/<name>.parquet`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -63,6 +65,8 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores, *hashable) if hashable else df.repartition(cores)
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An incoming table (a feed or a change log), spread over the cores if it is too narrow."""
-    return spread(read_table(spark, data_dir, name))
+def read_input(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """An incoming table (a feed or a change log), cut to `columns` and then spread over
+    the cores if it is too narrow; the cut comes first so that the scan reads only them."""
+    df = read_table(spark, data_dir, name)
+    return spread(df.select(*columns) if columns else df)
