@@ -1,31 +1,78 @@
-"""Run one named job over a data folder and print or save its result.
+"""Command line: load a feed into a table, look up id lists, or run a named job.
 
-    python -m tagmerge load_feed_append /data/tables --show 20
-    python -m tagmerge bulk_lookup_after_append /data/tables --out /data/results/lookup
+    python -m tagmerge load --table /tables/device_tags --feed /feeds/2026-12-31 \\
+        --format json --operation append --initial /exports/device_tags.parquet
+    python -m tagmerge lookup --table /tables/device_tags --ids /lists/today --out /results/today
+    python -m tagmerge job load_feed_append /data/tables --show 20
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tagmerge.jobs import JOBS
+from tagmerge.operators.lookup import bulk_lookup
+from tagmerge.operators.merge import OPERATIONS, check_operation
+from tagmerge.plans.device_loads import load_feed
+from tagmerge.plans.tables import DEVICE_SCHEMA
+from tagmerge.sources.id_lists import read_id_lists
+from tagmerge.sources.snapshots import SnapshotStore
+
+
+def _table(spark: SparkSession, root: str, initial: str | None) -> DataFrame:
+    if SnapshotStore(spark, root).latest_path() is not None:
+        return SnapshotStore(spark, root).read()
+    if initial:
+        return spark.read.parquet(initial)
+    return spark.createDataFrame([], DEVICE_SCHEMA)
+
+
+def _emit(df: DataFrame, out: str | None, show: int) -> None:
+    if out:
+        df.write.mode("errorifexists").parquet(out)
+    else:
+        df.show(show, truncate=False)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tagmerge", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
-    parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
-    parser.add_argument("--show", type=int, default=20, help="rows to show")
+    sub = parser.add_subparsers(dest="command", required=True)
+
+    load = sub.add_parser("load", help="merge a tag feed into a device table and save a new snapshot")
+    load.add_argument("--table", required=True, help="folder of the table's snapshots")
+    load.add_argument("--feed", required=True, help="feed folder or file")
+    load.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    load.add_argument("--operation", default="upsert", help=f"one of {sorted(OPERATIONS)}, any case")
+    load.add_argument("--initial", help="Parquet table to start from when the folder has no snapshot yet")
+    load.add_argument("--show", type=int, default=20)
+
+    lookup = sub.add_parser("lookup", help="look up every line of id-list files in a device table")
+    lookup.add_argument("--table", required=True, help="folder of the table's snapshots")
+    lookup.add_argument("--ids", required=True, help="folder or file of id lists, one id per line")
+    lookup.add_argument("--out", help="write the answers here as Parquet instead of showing them")
+    lookup.add_argument("--show", type=int, default=20)
+
+    job = sub.add_parser("job", help="run one named job over a data folder")
+    job.add_argument("name", choices=sorted(JOBS))
+    job.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
+    job.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    job.add_argument("--show", type=int, default=20)
+
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tagmerge {args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
+    if args.command == "load":
+        check_operation(args.operation)
+    spark = SparkSession.builder.appName(f"tagmerge {args.command}").getOrCreate()
+    if args.command == "load":
+        table = _table(spark, args.table, args.initial)
+        result = load_feed(spark, table, args.feed, args.table, args.format, args.operation)
+        _emit(result, None, args.show)
+    elif args.command == "lookup":
+        table = SnapshotStore(spark, args.table).read()
+        _emit(bulk_lookup(read_id_lists(spark, args.ids), table), args.out, args.show)
     else:
-        result.show(args.show, truncate=False)
+        _emit(JOBS[args.name](spark, args.data_dir), args.out, args.show)
 
 
 if __name__ == "__main__":

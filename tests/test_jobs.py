@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from tagmerge.__main__ import main
 from tagmerge.plans.device_loads import load_feed, replay_daily_loads
 from tagmerge.plans.tables import DEVICE_SCHEMA
 from tagmerge.sources.snapshots import SnapshotStore
@@ -71,3 +72,22 @@ def test_json_file_load_quarantines_and_reports(spark, scratch):
     latest = SnapshotStore(spark, store).latest_path()
     with open(latest.replace("file:", "") + "/_load_report.json", encoding="utf-8") as f:
         assert json.load(f) == {"operation": "append", "rows_read": 2, "rows_rejected": 0}
+
+
+def test_command_line_load_and_lookup(spark, scratch):
+    feed = f"{scratch}/feed"
+    spark.createDataFrame([("ab-cd", "x,y", 1, 1), ("ABCD", "z", 2, 1)], "did string, tags string, os bigint, seq bigint").write.parquet(feed)
+    table = f"{scratch}/devices"
+    main(["load", "--table", table, "--feed", feed, "--operation", "Add"])
+    main(["load", "--table", table, "--feed", feed, "--operation", "remove"])
+    assert len(SnapshotStore(spark, table).complete()) == 2
+    ids = f"{scratch}/ids"
+    os.makedirs(ids)
+    with open(f"{ids}/today.csv", "w", encoding="utf-8") as f:
+        f.write("AB-cd\nabcd\nxy\n")
+    out = f"{scratch}/answers"
+    main(["lookup", "--table", table, "--ids", ids, "--out", out])
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [("today", 1, "AB-CD", True, None), ("today", 2, "abcd", False, None)]
+    with pytest.raises(ValueError):
+        main(["load", "--table", table, "--feed", feed, "--operation", "merge"])

@@ -43,3 +43,13 @@ def test_merge_reads_only_needed_feed_columns(spark, small):
         "ReadSchema: struct<did:string,os:bigint,seq:bigint>" in plan and "ReadSchema: struct<did:string,tags:string>" in plan
     )
     assert "ts:" not in plan and "src:" not in plan
+
+
+def test_hot_keys_are_spread_by_element(spark, small):
+    # Tag pairs shuffle on key and tag together, so one key's rows reach many tasks.
+    table = read_table(spark, small, "device_tags")
+    feed = read_table(spark, small, "tag_feed").select("did", "tags", "os", "seq")
+    records = feed_records(feed, ("seq",)).where(is_valid_key("did"))
+    plan = _plan(merge_feed(table, records, "append"))
+    assert "hashpartitioning(did#" in plan and ", _e#" in plan
+    assert "HashAggregate(keys=[did#" in plan
