@@ -101,3 +101,17 @@ def test_merge_is_idempotent_and_partition_independent(spark, feed, operation):
     once = _merge(spark, STORED, feed, operation)
     assert _merge(spark, STORED, feed, operation, partitions=5) == once
     assert _merge(spark, once, feed, operation) == once
+
+
+def test_hot_key_with_a_third_of_the_rows(spark):
+    # One key carries a third of the rows, each with many tags; results must stay whole.
+    hot = "00000000-0000-0000-0000-000000000000"
+    feed = []
+    for i in range(3000):
+        if i % 3 == 0:
+            feed.append((hot, ",".join(f"t{(i * 7 + j) % 97}" for j in range(40)), i % 5, i))
+        else:
+            feed.append((f"k{i % 211}", f"t{i % 13},u{i % 7}", i % 3, i))
+    stored = {hot: (["old"], 1), "k1": (["t1"], 0)}
+    for operation in ("append", "remove", "upsert"):
+        assert _merge(spark, stored, feed, operation, partitions=16) == merge_model(stored, feed, operation)
