@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagmerge.functions import is_valid_key, set_minus, split_tags, to_set
-from tagmerge.operators.merge import REPLACE, check_operation, merge_rows, reduce_rows
+from tagmerge.operators.merge import (
+    REPLACE,
+    check_operation,
+    combine_state,
+    initial_state,
+    materialize,
+    merge_increments,
+    merge_rows,
+    reduce_rows,
+)
 from tagmerge.plans.tables import DEVICE_KEY, DEVICE_SET, DEVICE_VALUES, read_input, read_table
 from tagmerge.sources.feed import (
     classify_feed_lines,
@@ -28,6 +37,7 @@ from tagmerge.sources.feed import (
     read_parquet_feed,
 )
 from tagmerge.sources.snapshots import SnapshotStore, read_snapshot
+from tagmerge.streaming.micro_batches import COMPACT_EVERY, Fold, commit_increment, current_state, is_committed
 from tagmerge.workspace import bucket_count, new_run_dir
 
 SEQ_ORDER = ("seq",)
@@ -216,32 +226,49 @@ def day_label(day) -> str:
     return f"day-{day.isoformat()}"
 
 
-def replay_daily_loads(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+DAY_ORDER = ("day", "seq")
+
+
+def _upsert_fold(table: DataFrame, order_types: Sequence[tuple[str, str]], order_by: Sequence[str]) -> Fold:
+    sets, values = (DEVICE_SET,), DEVICE_VALUES
+    return Fold(
+        initial=lambda: initial_state(table, DEVICE_KEY, REPLACE, sets, values, order_types),
+        reduce=lambda records: reduce_rows(records, DEVICE_KEY, REPLACE, sets, values, order_by),
+        merge=lambda incs: merge_increments(incs, DEVICE_KEY, REPLACE, sets, values),
+        combine=lambda state, inc: combine_state(state, inc, DEVICE_KEY, REPLACE, sets, values),
+    )
+
+
+def replay_daily_loads(
+    spark: SparkSession, data_dir: str, store_root: str | None = None, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Rebuild the table by upserting the feed one calendar day (UTC) of `ts` at a time.
 
-    Each day is one distributed upsert whose result is written as that day's snapshot.
-    Rows with NULL `ts` belong to no day. A rerun with the same `store_root` resumes
-    after the last day whose snapshot is complete.
+    Days are loaded oldest first; rows with NULL `ts` belong to no day. Each day's rows
+    are reduced per key with the version (day, seq) and committed as that day's version
+    of the table, a delta written in proportion to the day. Every `compact_every` days
+    the versions are folded into a new base. Because a later day's version always wins,
+    the table equals loading the days one after the other. A rerun with the same
+    `store_root` resumes after the last day whose version is complete.
     """
     root = store_root or new_run_dir(spark, "device_tags")
     store = SnapshotStore(spark, root, key=list(DEVICE_KEY), buckets=bucket_count(spark))
-    feed = read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq", "ts"])
+    seq_type = dict((f.name, f.dataType.simpleString()) for f in read_table(spark, data_dir, "tag_feed").schema.fields)
+    fold = _upsert_fold(read_table(spark, data_dir, "device_tags"), [("day", "date"), ("seq", seq_type["seq"])], DAY_ORDER)
     day = F.to_date(F.col("ts"))
-    days = [r["d"] for r in feed.where(F.col("ts").isNotNull()).select(day.alias("d")).distinct().orderBy("d").collect()]
-    done = {label for _, _, label in store.complete()}
-    table = read_table(spark, data_dir, "device_tags")
+    stamps = read_table(spark, data_dir, "tag_feed").select("ts").where(F.col("ts").isNotNull())
+    days = [r["d"] for r in stamps.select(day.alias("d")).distinct().orderBy("d").collect()]
     for d in days:
         label = day_label(d)
-        if label in done:
+        if is_committed(store, label):
             continue
-        previous = store.latest_path()
-        base = read_snapshot(spark, previous) if previous else table
         start, end = F.lit(d).cast("timestamp"), F.lit(d + datetime.timedelta(days=1)).cast("timestamp")
-        rows = feed.where((F.col("ts") >= start) & (F.col("ts") < end))
-        records = feed_records(rows, SEQ_ORDER).where(is_valid_key("did"))
-        store.write(merge_feed(base, records, "upsert", SEQ_ORDER).select("did", "tag", "os"), label=label)
-    latest = store.latest_path()
-    return read_snapshot(spark, latest) if latest else table
+        rows = read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq", "ts"])
+        rows = rows.where((F.col("ts") >= start) & (F.col("ts") < end)).withColumn("day", F.lit(d))
+        records = feed_records(rows, DAY_ORDER).where(is_valid_key("did"))
+        commit_increment(spark, store, fold, label, fold.reduce(records), compact_every)
+    state = current_state(spark, store, fold)
+    return materialize(state, DEVICE_KEY, REPLACE, (DEVICE_SET,), DEVICE_VALUES, ("did", "tag", "os"))
 
 
 def export_to_keyed_store(

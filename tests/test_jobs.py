@@ -40,12 +40,12 @@ def test_replay_resumes_after_last_finished_day(spark, scratch):
     _tables(spark, early, [r for r in ROWS if r[4] is None or r[4].day == 1])
     store = f"{scratch}/store"
     replay_daily_loads(spark, early, store)
-    assert [lab for _, _, lab in SnapshotStore(spark, store).complete()] == ["day-2026-12-01"]
+    assert [lab for _, _, lab in SnapshotStore(spark, store).complete()] == ["delta-day-2026-12-01"]
     full = f"{scratch}/full"
     _tables(spark, full, ROWS)
-    out = replay_daily_loads(spark, full, store)
+    out = replay_daily_loads(spark, full, store, compact_every=3)
     labels = [lab for _, _, lab in SnapshotStore(spark, store).complete()]
-    assert labels == ["day-2026-12-01", "day-2026-12-02", "day-2026-12-03"]
+    assert labels == ["delta-day-2026-12-01", "delta-day-2026-12-02", "base-day-2026-12-03"]
     assert sorted(map(tuple, out.collect())) == [("k1", ["b"], 2), ("k2", ["y"], 4), ("k9", ["keep"], 9)]
     replay_daily_loads(spark, full, store)
     assert len(SnapshotStore(spark, store).complete()) == 3
