@@ -263,7 +263,7 @@ def replay_daily_loads(
         if is_committed(store, label):
             continue
         start, end = F.lit(d).cast("timestamp"), F.lit(d + datetime.timedelta(days=1)).cast("timestamp")
-        rows = read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq", "ts"])
+        rows = read_table(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq", "ts")
         rows = rows.where((F.col("ts") >= start) & (F.col("ts") < end)).withColumn("day", F.lit(d))
         records = feed_records(rows, DAY_ORDER).where(is_valid_key("did"))
         commit_increment(spark, store, fold, label, fold.reduce(records), compact_every)
