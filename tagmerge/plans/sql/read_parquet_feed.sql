@@ -1,2 +1,2 @@
--- Every row of the Parquet tag feed as stored.
-SELECT did, tags, os, seq, ts, src FROM tag_feed
+-- Every row of the Parquet tag feed as stored; ts as a UTC timestamp.
+SELECT did, tags, os, seq, timezone('UTC', ts) AS ts, src FROM tag_feed
