@@ -33,10 +33,10 @@ from tagmerge.sources.feed import (
     feed_records,
     invalid_lines,
     loadable_lines,
-    read_json_feed,
     read_parquet_feed,
 )
 from tagmerge.sources.snapshots import SnapshotStore, read_snapshot
+from tagmerge.sources.text_lines import read_text_lines
 from tagmerge.streaming.micro_batches import COMPACT_EVERY, Fold, commit_increment, current_state, is_committed
 from tagmerge.workspace import bucket_count, new_run_dir
 
@@ -106,9 +106,9 @@ def load_feed(
         records = feed_records(read_parquet_feed(spark, feed_path).select("did", "tags", "os", *order), order)
     elif format == "json":
         order = tuple(order_by or LINE_ORDER)
-        good, bad = read_json_feed(spark, feed_path)
-        quarantine(spark, bad, f"{store_root}/_quarantine")
-        records = feed_records(good, order)
+        classified = classify_feed_lines(read_text_lines(spark, feed_path, "source_file"))
+        quarantine(spark, invalid_lines(classified), f"{store_root}/_quarantine")
+        records = feed_records(loadable_lines(classified), order)
     else:
         raise ValueError(f"unknown feed format {format!r}")
     return load_records(spark, table, records, store_root, operation, order)

@@ -48,9 +48,11 @@ def read_parquet_feed(spark: SparkSession, path: str) -> DataFrame:
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """Parse JSON-lines text with the feed schema and tell each line's fate.
 
-    Adds `blank` (empty or white space only, skipped by loads), `reason` (NULL for a
-    loadable line) and the fields of FEED_SCHEMA, decoded from the line (\\u escapes
-    resolved, nothing else changed) and NULL unless the line is loadable.
+    Adds `blank` (empty or white space only, skipped by readers and loads),
+    `readable` (one JSON object whose fields have the schema's types), `reason` (why a
+    load rejects the line, NULL for a loadable one; a load also needs a non-empty id)
+    and the fields of FEED_SCHEMA, decoded from the line (\\u escapes resolved, nothing
+    else changed) and NULL unless the line is readable.
     """
     line = F.col("line")
     blank = line.rlike(r"^\s*$")
@@ -61,41 +63,48 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     fields = {name: F.variant_get(F.col("_v"), f"$.{name}", "variant") for name in _ALLOWED_TYPES}
     types = {name: F.schema_of_variant(fields[name]) for name in fields}
     did_text = F.variant_get(F.col("_v"), "$.did", "string")
-    bad_did = fields["did"].isNull() | (types["did"] != F.lit("STRING")) | (did_text == F.lit(""))
+    did_not_text = fields["did"].isNull() | (types["did"] != F.lit("STRING"))
     bad_tags = fields["tags"].isNotNull() & ~types["tags"].isin(*_ALLOWED_TYPES["tags"])
     bad_os = fields["os"].isNotNull() & ~types["os"].isin(*_ALLOWED_TYPES["os"])
     reason = (
         F.when(F.col("blank"), F.lit(None).cast("string"))
         .when(~F.col("_is_object"), F.lit(NOT_OBJECT))
-        .when(bad_did, F.lit(BAD_DID))
+        .when(did_not_text | (did_text == F.lit("")), F.lit(BAD_DID))
         .when(bad_tags, F.lit(BAD_TAGS))
         .when(bad_os, F.lit(BAD_OS))
     )
+    readable = ~F.col("blank") & F.col("_is_object") & ~did_not_text & ~bad_tags & ~bad_os
     parsed = lines.withColumns({"blank": blank, "_v": v}).withColumn("_is_object", is_object)
-    parsed = parsed.withColumn("reason", reason)
-    ok = ~F.col("blank") & F.col("reason").isNull()
+    parsed = parsed.withColumns({"reason": reason, "readable": F.coalesce(readable, F.lit(False))})
     values = {
-        f.name: F.when(ok, F.variant_get(F.col("_v"), f"$.{f.name}", f.dataType.simpleString())) for f in FEED_SCHEMA
+        f.name: F.when(F.col("readable"), F.variant_get(F.col("_v"), f"$.{f.name}", f.dataType.simpleString()))
+        for f in FEED_SCHEMA
     }
     return parsed.withColumns(values).drop("_v", "_is_object")
 
 
 def loadable_lines(classified: DataFrame) -> DataFrame:
-    return classified.where(~F.col("blank") & F.col("reason").isNull()).drop("blank", "reason")
+    """Lines a load merges: readable, with a non-empty id."""
+    return classified.where(~F.col("blank") & F.col("reason").isNull()).drop("blank", "reason", "readable")
 
 
 def invalid_lines(classified: DataFrame) -> DataFrame:
-    """Non-blank lines that cannot be loaded, with their file, number, text and reason."""
+    """Non-blank lines that a load cannot merge, with their file, number, text and reason."""
     return classified.where(~F.col("blank") & F.col("reason").isNotNull()).select(
         "source_file", "line_no", "line", "reason"
     )
 
 
 def read_json_feed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read JSON-lines feed files: (loadable rows with file and line number, bad lines)."""
+    """Read JSON-lines feed files: (readable rows with file and line number, the other lines).
+
+    A readable line may still carry an empty id, which a load rejects like any feed row
+    with an empty id. Unreadable non-blank lines come back with their reason.
+    """
     classified = classify_feed_lines(read_text_lines(spark, path, "source_file"))
-    good = loadable_lines(classified).select("source_file", "line_no", *FEED_SCHEMA.fieldNames())
-    return good, invalid_lines(classified)
+    good = classified.where(F.col("readable")).select("source_file", "line_no", *FEED_SCHEMA.fieldNames())
+    bad = classified.where(~F.col("blank") & ~F.col("readable"))
+    return good, bad.select("source_file", "line_no", "line", "reason")
 
 
 def prepare_feed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

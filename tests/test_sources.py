@@ -72,8 +72,11 @@ def test_json_line_reasons(spark):
     )
     got = {r["line_no"]: ("blank" if r["blank"] else r["reason"]) for r in classify_feed_lines(lines).collect()}
     assert got == {i + 1: reason for i, (_, reason) in enumerate(JSON_LINES)}
-    parsed = {r["line_no"]: (r["did"], r["tags"], r["os"]) for r in classify_feed_lines(lines).collect() if r["did"]}
-    assert parsed[2] == ("x人", None, -3)
+    rows = {r["line_no"]: r for r in classify_feed_lines(lines).collect()}
+    assert (rows[2]["did"], rows[2]["tags"], rows[2]["os"]) == ("x人", None, -3)
+    # An empty id is read as written, and only a load rejects it.
+    assert rows[12]["readable"] and rows[12]["did"] == "" and rows[12]["reason"] == "bad_did"
+    assert not rows[13]["readable"] and rows[13]["did"] is None
     assert invalid_lines(classify_feed_lines(lines)).count() == sum(1 for _, r in JSON_LINES if r not in (None, "blank"))
 
 
