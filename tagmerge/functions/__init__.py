@@ -7,7 +7,7 @@ from tagmerge.functions.ids import (
     normalize_id,
     normalize_lookup_id,
 )
-from tagmerge.functions.numbers import low_int32, outside_int32
+from tagmerge.functions.numbers import low_int32, outside_int32, utc_day
 from tagmerge.functions.tags import (
     empty_tags,
     join_tags,
@@ -33,4 +33,5 @@ __all__ = [
     "split_tags",
     "tag_count",
     "to_set",
+    "utc_day",
 ]

@@ -24,3 +24,8 @@ def low_int32(c: Column | str) -> Column:
 def outside_int32(c: Column | str) -> Column:
     c = as_col(c)
     return (c < F.lit(INT_MIN)) | (c > F.lit(INT_MAX))
+
+
+def utc_day(c: Column | str) -> Column:
+    """The calendar day (UTC) of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_col(c)) / F.lit(86400)).cast("int"))

@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     "validate_json_feed": feed_reports.validate_json_feed,
     "count_feed_records": feed_reports.count_feed_records,
     "merged_feed_keys": feed_reports.merged_feed_keys,
+    "feed_daily_volume": feed_reports.feed_daily_volume,
     "load_feed_upsert": device_loads.load_feed_upsert,
     "load_feed_append": device_loads.load_feed_append,
     "load_feed_remove": device_loads.load_feed_remove,

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tagmerge.functions import is_valid_key, set_minus, split_tags, to_set
+from tagmerge.functions import is_valid_key, set_minus, split_tags, to_set, utc_day
 from tagmerge.operators.merge import (
     REPLACE,
     check_operation,
@@ -255,14 +255,15 @@ def replay_daily_loads(
     store = SnapshotStore(spark, root, key=list(DEVICE_KEY), buckets=bucket_count(spark))
     seq_type = dict((f.name, f.dataType.simpleString()) for f in read_table(spark, data_dir, "tag_feed").schema.fields)
     fold = _upsert_fold(read_table(spark, data_dir, "device_tags"), [("day", "date"), ("seq", seq_type["seq"])], DAY_ORDER)
-    day = F.to_date(F.col("ts"))
     stamps = read_table(spark, data_dir, "tag_feed").select("ts").where(F.col("ts").isNotNull())
-    days = [r["d"] for r in stamps.select(day.alias("d")).distinct().orderBy("d").collect()]
+    days = [r["d"] for r in stamps.select(utc_day("ts").alias("d")).distinct().orderBy("d").collect()]
     for d in days:
         label = day_label(d)
         if is_committed(store, label):
             continue
-        start, end = F.lit(d).cast("timestamp"), F.lit(d + datetime.timedelta(days=1)).cast("timestamp")
+        # UTC instants as literals, so the range reaches the scan in any session time zone.
+        midnight = datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc)
+        start, end = F.lit(midnight), F.lit(midnight + datetime.timedelta(days=1))
         rows = read_table(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq", "ts")
         rows = rows.where((F.col("ts") >= start) & (F.col("ts") < end)).withColumn("day", F.lit(d))
         records = feed_records(rows, DAY_ORDER).where(is_valid_key("did"))

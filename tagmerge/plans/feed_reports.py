@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmerge.functions import is_valid_key, normalize_id, split_tags
+from tagmerge.functions import is_valid_key, normalize_id, split_tags, utc_day
 from tagmerge.operators.shape import preview
 from tagmerge.plans.device_loads import quarantine
 from tagmerge.plans.tables import read_table
@@ -91,3 +91,19 @@ def merged_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key.where(F.col("n_spellings") >= 2).select(
         F.col("key").alias("did"), "n_spellings", "spellings", F.col("n_rows").cast("bigint").alias("n_rows")
     )
+
+
+def feed_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rejected rows and distinct keys per UTC day of `ts` and upstream channel.
+
+    Watches a feed before it is loaded: a channel that goes quiet, or starts sending
+    rows without ids, shows at once. Rows with NULL `ts` form their own day (NULL).
+    The distinct count reduces map-side per (day, channel, key) before the shuffle.
+    """
+    feed = read_table(spark, data_dir, "tag_feed").select("did", "ts", "src")
+    valid = is_valid_key("did")
+    return feed.groupBy(utc_day("ts").alias("day"), F.col("src")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.when(valid, 0).otherwise(1)).cast("bigint").alias("n_rejected"),
+        F.count_distinct(F.when(valid, normalize_id("did"))).alias("n_keys"),
+    )
