@@ -9,9 +9,12 @@ import os
 import pytest
 
 from tagmerge.__main__ import main
+from tagmerge.jobs import JOBS, expected_sql
 from tagmerge.plans.device_loads import load_feed, replay_daily_loads
 from tagmerge.plans.tables import DEVICE_SCHEMA
 from tagmerge.sources.snapshots import SnapshotStore
+from tests.compare import assert_same
+from tests.conftest import data_root
 
 FEED = "did string, tags string, os bigint, seq bigint, ts timestamp, src string"
 
@@ -91,3 +94,14 @@ def test_command_line_load_and_lookup(spark, scratch):
     assert got == [("today", 1, "AB-CD", True, None), ("today", 2, "abcd", False, None)]
     with pytest.raises(ValueError):
         main(["load", "--table", table, "--feed", feed, "--operation", "merge"])
+
+
+def test_days_are_utc_in_any_session_time_zone(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        for name in ("feed_daily_volume", "replay_daily_loads"):
+            assert_same(JOBS[name](spark, folder), folder, expected_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
