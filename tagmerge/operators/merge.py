@@ -80,7 +80,8 @@ def reduce_rows(
     before the shuffle. Sets that are appended to or removed from are built from distinct
     (key, element) pairs first: the pairs shuffle on key *and* element, so a key with a
     huge share of the rows is spread over many tasks and reaches its final task already
-    reduced to its distinct elements.
+    reduced to its distinct elements. The other columns of such a merge are reduced per
+    key on their own, and the two results, one row per key each, are joined on the key.
     """
     key = list(key)
     replaced = _replaced(mode, set_columns, value_columns)
