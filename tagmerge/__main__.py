@@ -3,6 +3,7 @@
     python -m tagmerge load --table /tables/device_tags --feed /feeds/2026-12-31 \\
         --format json --operation append --initial /exports/device_tags.parquet
     python -m tagmerge lookup --table /tables/device_tags --ids /lists/today --out /results/today
+    python -m tagmerge stream --table /tables/device_tags --source /landing/feed --operation append --every "1 minute"
     python -m tagmerge job load_feed_append /data/tables --show 20
 """
 
@@ -19,6 +20,7 @@ from tagmerge.plans.device_loads import load_feed
 from tagmerge.plans.tables import DEVICE_SCHEMA
 from tagmerge.sources.id_lists import read_id_lists
 from tagmerge.sources.snapshots import SnapshotStore
+from tagmerge.streaming.device_stream import stream_feed_merge, stream_json_feed_merge
 
 
 def _table(spark: SparkSession, root: str, initial: str | None) -> DataFrame:
@@ -54,6 +56,17 @@ def main(argv: list[str] | None = None) -> None:
     lookup.add_argument("--out", help="write the answers here as Parquet instead of showing them")
     lookup.add_argument("--show", type=int, default=20)
 
+    stream = sub.add_parser("stream", help="keep a device table current from feed files landing in a folder")
+    stream.add_argument("--table", required=True, help="folder of the table's versions and checkpoint")
+    stream.add_argument("--source", required=True, help="folder the feed files land in")
+    stream.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    stream.add_argument("--operation", default="append", help=f"one of {sorted(OPERATIONS)}, any case")
+    stream.add_argument("--initial", help="Parquet table to start from")
+    stream.add_argument("--every", help="run continuously with this trigger interval; default: drain and stop")
+    stream.add_argument("--files-per-batch", type=int, default=None)
+    stream.add_argument("--out", help="also write the table, once drained, as a new snapshot of this folder")
+    stream.add_argument("--show", type=int, default=20)
+
     job = sub.add_parser("job", help="run one named job over a data folder")
     job.add_argument("name", choices=sorted(JOBS))
     job.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
@@ -61,13 +74,24 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--show", type=int, default=20)
 
     args = parser.parse_args(argv)
-    if args.command == "load":
+    if args.command in ("load", "stream"):
         check_operation(args.operation)
     spark = SparkSession.builder.appName(f"tagmerge {args.command}").getOrCreate()
     if args.command == "load":
         table = _table(spark, args.table, args.initial)
         result = load_feed(spark, table, args.feed, args.table, args.format, args.operation)
         _emit(result, None, args.show)
+    elif args.command == "stream":
+        initial = spark.read.parquet(args.initial) if args.initial else spark.createDataFrame([], DEVICE_SCHEMA)
+        trigger = {"processingTime": args.every} if args.every else None
+        merge = stream_feed_merge if args.format == "parquet" else stream_json_feed_merge
+        result = merge(
+            spark, args.source, initial, args.table, args.operation,
+            max_files_per_trigger=args.files_per_batch, trigger=trigger,
+        )
+        if args.out:
+            result = SnapshotStore(spark, args.out).read_after_write(result)
+        _emit(result, None, args.show)
     elif args.command == "lookup":
         table = SnapshotStore(spark, args.table).read()
         _emit(bulk_lookup(read_id_lists(spark, args.ids), table), args.out, args.show)

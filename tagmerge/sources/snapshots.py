@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d{6,})(?:-(.+))?$")
 SUCCESS_MARKER = "_SUCCESS"
 LAYOUT_FILE = "_layout.json"
+# Labels of versions that are only whole together (a base and the deltas after it).
+MERGE_ON_READ_LABELS = ("base-", "delta-")
 
 
 class _Fs:
@@ -119,6 +121,8 @@ class SnapshotStore:
         path = self.latest_path()
         if path is None:
             raise FileNotFoundError(f"no complete snapshot under {self.root}")
+        if any(path.rsplit("/", 1)[-1].split("-", 1)[-1].startswith(p) for p in MERGE_ON_READ_LABELS):
+            raise ValueError(f"{self.root} holds a stream's versions; read it with the stream that keeps it")
         return read_snapshot(self.spark, path)
 
     def write(self, df: DataFrame, label: str | None = None, sort_by: list[str] | None = None) -> str:
@@ -146,6 +150,10 @@ class SnapshotStore:
         layout = {"bucket_columns": self.key, "buckets": self.buckets, "columns": _ddl(df)}
         self._fs.write_text(f"{path}/{LAYOUT_FILE}", json.dumps(layout))
 
+    def read_after_write(self, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
+        """Write `df` as the next snapshot and return that snapshot read back."""
+        return read_snapshot(self.spark, self.write(df, sort_by=sort_by))
+
     def create(self, df: DataFrame, sort_by: list[str] | None = None) -> str:
         """Write the first snapshot; if a complete one exists already, keep it and write nothing."""
         existing = self.latest_path()

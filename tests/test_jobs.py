@@ -105,3 +105,14 @@ def test_days_are_utc_in_any_session_time_zone(spark):
             assert_same(JOBS[name](spark, folder), folder, expected_sql(name))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_command_line_stream_then_lookup(spark, scratch):
+    source = f"{scratch}/landing"
+    for i, rows in enumerate([[("ab-cd", "x", 1, 1)], [("AB-CD", "y", 2, 2)]]):
+        spark.createDataFrame(rows, "did string, tags string, os bigint, seq bigint").write.parquet(f"{source}/f{i}")
+    versions, table = f"{scratch}/versions", f"{scratch}/table"
+    main(["stream", "--table", versions, "--source", f"{source}/*", "--files-per-batch", "1", "--out", table])
+    with pytest.raises(ValueError):
+        SnapshotStore(spark, versions).read()
+    assert [tuple(r) for r in SnapshotStore(spark, table).read().collect()] == [("AB-CD", ["x", "y"], 2)]
