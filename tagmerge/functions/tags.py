@@ -47,8 +47,9 @@ def set_minus(a: Column | str, b: Column | str) -> Column:
 
 
 def tag_count(c: Column | str) -> Column:
-    """Number of elements; 0 for NULL."""
-    return F.coalesce(F.size(as_col(c)), F.lit(0)).cast("int")
+    """Number of elements; 0 for NULL, whatever `size` gives NULL in the session's mode."""
+    c = as_col(c)
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c)).cast("int")
 
 
 def join_tags(c: Column | str, sep: str = "|") -> Column:
