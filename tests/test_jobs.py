@@ -10,7 +10,7 @@ import pytest
 
 from tagmerge.__main__ import main
 from tagmerge.jobs import JOBS, expected_sql
-from tagmerge.plans.device_loads import load_feed, replay_daily_loads
+from tagmerge.plans.device_loads import export_to_keyed_store, load_feed, load_feed_upsert, replay_daily_loads
 from tagmerge.plans.tables import DEVICE_SCHEMA
 from tagmerge.sources.snapshots import SnapshotStore
 from tests.compare import assert_same
@@ -116,3 +116,10 @@ def test_command_line_stream_then_lookup(spark, scratch):
     with pytest.raises(ValueError):
         SnapshotStore(spark, versions).read()
     assert [tuple(r) for r in SnapshotStore(spark, table).read().collect()] == [("AB-CD", ["x", "y"], 2)]
+
+
+def test_export_goes_through_any_writer_format(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    out = export_to_keyed_store(spark, folder, format="orc", target=f"{scratch}/store")
+    expected = load_feed_upsert(spark, folder)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
