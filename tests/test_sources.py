@@ -111,3 +111,8 @@ def test_snapshots_skip_incomplete_and_keep_previous(spark, scratch):
     path = store.write(spark.range(4).withColumnRenamed("id", "k"))
     assert path.endswith("v000004") and scan_table(spark, root).count() == 4
     assert store.create(spark.range(9)) == path
+
+
+def test_missing_id_list_raises(spark, scratch):
+    with pytest.raises(Exception):
+        read_id_lists(spark, f"{scratch}/no-such-lists").collect()
