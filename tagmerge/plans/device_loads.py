@@ -107,13 +107,26 @@ def load_feed(
     elif format == "json":
         order = tuple(order_by or LINE_ORDER)
         classified = classify_feed_lines(read_text_lines(spark, feed_path, "source_file"))
-        quarantine(spark, invalid_lines(classified), f"{store_root}/_quarantine")
-        records = feed_records(loadable_lines(classified), order)
+        return _load_classified(spark, table, classified, store_root, operation, order)
     else:
         raise ValueError(f"unknown feed format {format!r}")
     return load_records(spark, table, records, store_root, operation, order)
 
 
+def _load_classified(
+    spark: SparkSession, table: DataFrame, classified: DataFrame, store_root: str, operation: str, order: Sequence[str]
+) -> DataFrame:
+    """Quarantine the bad lines and merge the good ones; the lines are parsed once and
+    kept while both writes read them."""
+    classified.persist()
+    try:
+        quarantine(spark, invalid_lines(classified), f"{store_root}/_quarantine")
+        records = feed_records(loadable_lines(classified), tuple(order))
+        return load_records(spark, table, records, store_root, operation, order)
+    finally:
+        classified.unpersist()
+
+
 def quarantine(spark: SparkSession, bad: DataFrame, root: str, label: str | None = None) -> str:
     """Write rejected rows as a new snapshot of a quarantine table.
 
@@ -137,10 +150,8 @@ def _json_load(spark: SparkSession, data_dir: str, operation: str) -> DataFrame:
     check_operation(operation)
     root = new_run_dir(spark, "device_tags")
     classified = classify_feed_lines(read_input(spark, data_dir, "feed_json_lines"))
-    quarantine(spark, invalid_lines(classified), f"{root}/_quarantine")
-    records = feed_records(loadable_lines(classified), LINE_ORDER)
     table = read_table(spark, data_dir, "device_tags")
-    return load_records(spark, table, records, root, operation, LINE_ORDER)
+    return _load_classified(spark, table, classified, root, operation, LINE_ORDER)
 
 
 def load_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
