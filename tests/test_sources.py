@@ -116,3 +116,16 @@ def test_snapshots_skip_incomplete_and_keep_previous(spark, scratch):
 def test_missing_id_list_raises(spark, scratch):
     with pytest.raises(Exception):
         read_id_lists(spark, f"{scratch}/no-such-lists").collect()
+
+
+def test_large_files_are_numbered_across_splits(spark, scratch):
+    lines = [f"line {i}" + "," * (i % 5) for i in range(1, 80)] + ["", " tail ", "x\ry"]
+    _write(f"{scratch}/big/a.csv", "\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        assert spark.read.text(f"{scratch}/big").rdd.getNumPartitions() > 5
+        split = read_text_lines(spark, f"{scratch}/big", "f", whole_file_limit=0)
+        assert sorted(tuple(r) for r in split.collect()) == sorted(("a.csv", i + 1, line) for i, line in enumerate(lines))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
