@@ -5,10 +5,12 @@ Every job takes (spark, folder) and reads `<folder>/<table>.parquet`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmerge.llm import language, quality, toxicity
+from tagmerge.llm import byte_pairs, language, packing, quality, toxicity
 from tagmerge.llm.words import crc_remainder, find_package
 
 
@@ -44,3 +46,18 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = _split(_table(spark, folder, "labels"), 3, 1).where("NOT held_out")
     model = quality.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
     return quality.score(docs, model, keep_text=False).select("doc_id", "held_out", "score", "predicted")
+
+
+def round_trip_byte_pairs(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode and decode every document; digests of the ids and of the decoded bytes.
+
+    `tokenizers` is the folder of vocabulary files, by default that of TOKENIZER_DIR.
+    """
+    codec = byte_pairs.read_codec(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    return byte_pairs.round_trip(_table(spark, folder, "documents").select("doc_id", "text"), codec)
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack the tokens of every document into sequences of at most 2048."""
+    tokenizer = packing.read_tokenizer(f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return packing.pack(_table(spark, folder, "documents"), tokenizer)

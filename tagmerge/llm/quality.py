@@ -31,12 +31,12 @@ _NEW_LINE = separators([10])
 
 
 def _distinct_share(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
-    """Distinct values by values, of each text (1 without any)."""
+    """Distinct values by values, of each text; three more of each steady short texts."""
     shift = np.uint64(max(1, texts.bit_length()))
     keys = np.unique(owner.astype(np.uint64) << (np.uint64(64) - shift) | hashes >> shift)
     distinct = np.bincount((keys >> (np.uint64(64) - shift)).astype(np.int64), minlength=texts)
     total = np.bincount(owner, minlength=texts)
-    return np.where(total > 0, distinct / np.maximum(total, 1), 1.0)
+    return (distinct + 3) / (total + 3)
 
 
 def statistics(texts: pa.Array) -> np.ndarray:
