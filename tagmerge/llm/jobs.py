@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmerge.llm import byte_pairs, language, packing, quality, toxicity
+from tagmerge.llm import byte_pairs, language, packing, quality, quality_rules, toxicity, vector_search
 from tagmerge.llm.words import crc_remainder, find_package
 
 
@@ -61,3 +61,17 @@ def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = No
     """Pack the tokens of every document into sequences of at most 2048."""
     tokenizer = packing.read_tokenizer(f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     return packing.pack(_table(spark, folder, "documents"), tokenizer)
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    ruled = quality_rules.apply_rules(quality_rules.add_statistics(docs), quality_rules.order_rules(docs))
+    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept rejected_by"
+    return ruled.select(*columns.split())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all vectors, by inner product, for every twentieth vector."""
+    vectors = vector_search.quantised(_table(spark, folder, "embeddings"))
+    return vector_search.search(vectors, vectors.where("vec_id % 20 = 0"))
