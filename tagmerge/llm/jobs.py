@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmerge.llm import byte_pairs, language, packing, quality, quality_rules, toxicity, vector_search
+from tagmerge.llm import byte_pairs, language, packing, page_text, quality, quality_rules, toxicity, vector_search
 from tagmerge.llm.words import crc_remainder, find_package
 
 
@@ -75,3 +75,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all vectors, by inner product, for every twentieth vector."""
     vectors = vector_search.quantised(_table(spark, folder, "embeddings"))
     return vector_search.search(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return page_text.extract(pages, page_text.train(pages)).select("page_id", "url", "text", "n_chars")
