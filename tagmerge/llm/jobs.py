@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmerge.llm import byte_pairs, language, packing, page_text, quality, quality_rules, toxicity, vector_search
+from tagmerge.llm import byte_pairs, language, packing, page_text, passages, quality, quality_rules, toxicity, vector_search
 from tagmerge.llm.words import crc_remainder, find_package
 
 
@@ -81,3 +81,9 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     return page_text.extract(pages, page_text.train(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one holds."""
+    docs = passages.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
