@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmerge.llm import byte_pairs, language, packing, page_text, passages, quality, quality_rules, toxicity, vector_search
+from tagmerge.llm import byte_pairs, language, near_duplicates, packing, page_text, passages, quality, quality_rules, toxicity, vector_search
 from tagmerge.llm.words import crc_remainder, find_package
 
 
@@ -87,3 +87,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that an earlier one holds."""
     docs = passages.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and the one of each group to keep."""
+    return near_duplicates.find_groups(_table(spark, folder, "documents"))
