@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagmerge.llm.components import connected_components
+from tagmerge.llm.sketch import key_filter
 from tagmerge.llm.words import Words, add_columns, mix, sequence_hash
 from tagmerge.workspace import new_run_dir
 
@@ -118,8 +119,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*equal).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     _candidates(classes.withColumnRenamed("n_shingles", "n"), folder).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    compared = key_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+    texts = docs.select("doc_id", "text").where(compared("doc_id"))
     add_columns(texts, "shingles array<long>", _shingle_sets, keep_text=False).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     left, right = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
@@ -129,3 +130,13 @@ def find_groups(docs: DataFrame) -> DataFrame:
     ids = classes.select(*equal, "id").join(groups, classes["id"] == groups["node"], "left").select(*equal, F.coalesce("component", "id").alias("component_id"))
     found = signed.drop("bands").join(ids, equal, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def drop_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that `find_groups` keeps: one document of each group."""
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
+    find_groups(docs).where("NOT kept").select("doc_id").distinct().write.parquet(folder)
+    dropped = spark.read.parquet(folder)
+    marked = docs.withColumn("__dropped", key_filter(dropped, "doc_id")("doc_id"))
+    rest = marked.where("__dropped").join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return marked.where("NOT __dropped").select(*docs.columns).union(rest)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmerge.llm.words import mix, slices
@@ -53,11 +54,34 @@ def count_repeats(docs: DataFrame, distinct_hashes: Callable[[pa.Array], np.ndar
             yield pa.RecordBatch.from_arrays([pa.array(cells + 1), pa.array(np.minimum(counts, 2))], names=["cell", "n"])
 
     cells = docs.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
+    return RepeatSketch(_bits(cells, 2 * CELLS))
+
+
+def _bits(cells: DataFrame, size: int) -> np.ndarray:
+    """A bit for each of `size` cells, set for those in the column `cell` (numbered from 1)."""
     block = F.bitmap_bucket_number("cell").alias("block")
     blocks = cells.groupBy(block).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
-    bits = np.zeros(2 * CELLS // 8, dtype=np.uint8)
+    bits = np.zeros(size // 8, dtype=np.uint8)
     for row in blocks.toLocalIterator():
         own = np.frombuffer(row["bits"], np.uint8)
         start = (row["block"] - 1) * 4096
         bits[start : start + len(own)] = own[: len(bits) - start]
-    return RepeatSketch(bits)
+    return bits
+
+
+def key_filter(keys: DataFrame, key: str) -> Callable[[str], Column]:
+    """A condition that holds for every value among `keys` and for few others.
+
+    It lets a wide table drop most rows that a join would, without being shuffled. Its size is
+    fixed (8 MB); an exact join has to follow where a wrong row matters.
+    """
+    spark = keys.sparkSession
+    hashed = keys.select((F.pmod(F.xxhash64(key), F.lit(CELLS)) + 1).alias("cell"))
+    shared = spark.sparkContext.broadcast(_bits(hashed, CELLS))
+
+    @F.pandas_udf("boolean")
+    def known(cells: pd.Series) -> pd.Series:
+        at = cells.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda column: known(F.pmod(F.xxhash64(column), F.lit(CELLS)))
