@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmerge.llm import language, near_duplicates, packing, passages, toxicity
-from tagmerge.llm.words import find_package
 from tagmerge.workspace import new_run_dir
 
 
@@ -60,7 +59,6 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages; each one's result is written to the shared folder and read again."""
-    find_package(spark)
     docs, out = spark.read.parquet(f"{folder}/documents.parquet"), new_run_dir(spark, "pipeline")
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{out}/{name}")

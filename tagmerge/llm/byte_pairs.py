@@ -23,7 +23,7 @@ from tagmerge.llm.words import add_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose tokens a task remembers, at most; it then starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Longer pieces merge through a heap: a matrix would take time with the square of the length.
 MATRIX_BYTES = 512
 _MATRIX_CELLS = 1 << 20

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmerge.llm import byte_pairs, language, near_duplicates, packing, page_text, passages, quality, quality_rules, toxicity, vector_search
-from tagmerge.llm.words import crc_remainder, find_package
+from tagmerge.llm.words import crc_remainder
 
 #: The result of `nearest_vectors`, stated in SQL over the same table.
 NEAREST_VECTORS_SQL = (Path(__file__).parent / "nearest_vectors.sql").read_text(encoding="utf-8")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    find_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagmerge.llm.hashes import SortedHashes
-from tagmerge.llm.words import add_columns, mix, slices
+from tagmerge.llm.words import add_columns, map_batches, mix, slices
 
 ORDER = 4
 UNKNOWN = "und"
@@ -161,7 +161,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
                 )
 
     texts = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    counts = texts.mapInArrow(run, "lang string, gram long, n long")
+    counts = map_batches(texts, run, "lang string, gram long, n long")
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 

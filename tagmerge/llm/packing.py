@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tagmerge.llm.words import slices
+from tagmerge.llm.words import map_batches, slices
 from tagmerge.workspace import new_run_dir
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
 #: Words whose tokens a task remembers, at most; it then starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 @dataclass
@@ -187,7 +188,7 @@ def tokenize(docs: DataFrame, tokenizer: WordTokenizer, capacity: int = CAPACITY
                     columns.append(pa.array(ids, pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return map_batches(docs.select("doc_id", "text"), run, schema)
 
 
 def pack(docs: DataFrame, tokenizer: WordTokenizer, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
@@ -205,14 +206,12 @@ def pack(docs: DataFrame, tokenizer: WordTokenizer, capacity: int = CAPACITY, ke
     begins = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin"))
     plan = make_plan({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
     shared = spark.sparkContext.broadcast(plan)
-    numbered = pieces.join(begins, ["length", "part"]).withColumn("number", F.col("begin") + F.col("place"))
-    kept = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
-    source = numbered.select(*kept, "number")
-    schema = T.StructType([*source.schema[: len(kept)], T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            placed = shared.value.place(batch.column("length").to_numpy(), batch.column("number").to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(p) for p in placed], names=schema.names)
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        sequence, offset = shared.value.place(length.to_numpy(), number.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    return source.mapInArrow(run, schema)
+    numbered = pieces.join(begins, ["length", "part"]).withColumn("at", place("length", F.col("begin") + F.col("place")))
+    kept = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
+    return numbered.select(*kept, "at.sequence_id", "at.offset")

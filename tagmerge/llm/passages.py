@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagmerge.llm.sketch import RepeatSketch, count_repeats
-from tagmerge.llm.words import Words, sequence_hash, slices
+from tagmerge.llm.words import Words, map_batches, sequence_hash, slices
 from tagmerge.workspace import new_run_dir
 
 WINDOW = 50
@@ -103,7 +103,7 @@ def _repeated_runs(docs: DataFrame, sketch: RepeatSketch, window: int) -> DataFr
                     names=schema.names,
                 )
 
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)
 
 
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -183,4 +183,4 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, own_spacing: bool = Fa
                 text, *numbers = _keep_words(piece.column("text"), piece.column("__ranges"), own_spacing)
                 yield pa.RecordBatch.from_arrays([text if c == "text" else piece.column(c) for c in kept] + numbers, names=[*kept, "n_words", "n_removed"])
 
-    return joined.mapInArrow(run, T.StructType([*source.schema.fields, *counts]))
+    return map_batches(joined, run, T.StructType([*source.schema.fields, *counts]))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmerge.llm.words import mix, slices
+from tagmerge.llm.words import map_batches, mix, slices
 
 #: Cells of each of the two rows of a sketch; a bit of each is broadcast (16 MB in all).
 CELLS = 1 << 26
@@ -53,7 +53,7 @@ def count_repeats(docs: DataFrame, distinct_hashes: Callable[[pa.Array], np.ndar
             cells, counts = np.unique(np.concatenate([c for h in found for c in _cells(h)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells + 1), pa.array(np.minimum(counts, 2))], names=["cell", "n"])
 
-    cells = docs.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
+    cells = map_batches(docs.select("text"), run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
     return RepeatSketch(_bits(cells, 2 * CELLS))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagmerge.llm.hashes import SortedHashes
-from tagmerge.llm.words import Words, add_columns, separators, slices
+from tagmerge.llm.words import Words, add_columns, map_batches, separators, slices
 
 #: Labelled texts that a model is fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -86,7 +86,7 @@ def _select(sample: DataFrame, totals: np.ndarray) -> np.ndarray:
             columns = [keys.astype(np.int64), np.bincount(where, minlength=len(keys)) - toxic, toxic]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["feature", "clean", "toxic"])
 
-    counts = sample.mapInArrow(run, "feature long, clean long, toxic long").groupBy("feature")
+    counts = map_batches(sample, run, "feature long, clean long, toxic long").groupBy("feature")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic >= 3")
     clean, toxic = (max(1.0, float(n)) for n in totals)
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic)

@@ -13,11 +13,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 19
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: ASCII white space: the space and \t \n \v \f \r. Everything else belongs to words.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
@@ -155,12 +156,21 @@ def add_columns(
                 old = [piece.column(f.name) for f in kept]
                 yield pa.RecordBatch.from_arrays(old + new, names=names)
 
-    return source.mapInArrow(run, T.StructType([*kept, *fields.fields]))
+    return map_batches(source, run, T.StructType([*kept, *fields.fields]))
 
 
-def find_package(spark: SparkSession) -> None:
-    """Let Python workers on this machine import this package from where the driver did."""
+def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts.
+
+    Batches of Spark's default 10,000 rows would hold tens of MB of text at once in the JVM and
+    in Python, so the session gets smaller ones unless it has a setting of its own. Python
+    workers on this machine can import this package from where the driver did.
+    """
+    spark = rows.sparkSession
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "1000")
+    return rows.mapInArrow(run, schema)
 
 
 def crc_remainder(key: str, divisor: int):
