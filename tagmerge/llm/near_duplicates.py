@@ -9,14 +9,17 @@ its members meet its pivots, and links to a pivot connect them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagmerge.llm.components import connected_components
-from tagmerge.llm.sketch import key_filter
-from tagmerge.llm.words import Words, add_columns, mix, sequence_hash
+from tagmerge.llm.sketch import KeyFilter, may_hold
+from tagmerge.llm.words import Words, add_columns, map_batches, mix, sequence_hash, slices
 from tagmerge.workspace import new_run_dir
 
 SHINGLE = 5
@@ -75,8 +78,19 @@ def _signatures(texts: pa.Array) -> list:
     return [pa.array([len(s) for s in sets], pa.int64()), *sums, bands]
 
 
-def _shingle_sets(texts: pa.Array) -> list:
-    return [pa.array([s.view(np.int64) for s in _sets(*shingles(texts))], pa.list_(pa.int64()))]
+def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingle sets of the documents among `ids`, and of a few others."""
+    wanted = KeyFilter(ids, "id")
+    bits, source = wanted.shared, docs.select("doc_id", "text", wanted.cell("doc_id").alias("cell"))
+    schema = T.StructType([source.schema["doc_id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch.filter(pa.array(may_hold(bits.value, batch.column("cell").to_numpy())))):
+                sets = [s.view(np.int64) for s in _sets(*shingles(piece.column("text")))]
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=schema.names)
+
+    return map_batches(source, run, schema)
 
 
 def _candidates(classes: DataFrame, folder: str) -> DataFrame:
@@ -119,9 +133,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*equal).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     _candidates(classes.withColumnRenamed("n_shingles", "n"), folder).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    compared = key_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
-    texts = docs.select("doc_id", "text").where(compared("doc_id"))
-    add_columns(texts, "shingles array<long>", _shingle_sets, keep_text=False).write.parquet(f"{folder}/sets")
+    _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id"))).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     left, right = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
@@ -137,6 +149,6 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
     find_groups(docs).where("NOT kept").select("doc_id").distinct().write.parquet(folder)
     dropped = spark.read.parquet(folder)
-    marked = docs.withColumn("__dropped", key_filter(dropped, "doc_id")("doc_id"))
+    marked = docs.withColumn("__dropped", KeyFilter(dropped, "doc_id").column("doc_id"))
     rest = marked.where("__dropped").join(dropped, "doc_id", "left_anti").select(*docs.columns)
     return marked.where("NOT __dropped").select(*docs.columns).union(rest)

@@ -36,8 +36,8 @@ class RepeatSketch:
 
     def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
         """False only for hashes that occur in one row at most."""
-        first, second = (self.bits[c >> 3] >> (c & 7).astype(np.uint8) & 1 for c in _cells(hashes))
-        return (first & second).astype(bool)
+        first, second = (may_hold(self.bits, c) for c in _cells(hashes))
+        return first & second
 
 
 def count_repeats(docs: DataFrame, distinct_hashes: Callable[[pa.Array], np.ndarray]) -> RepeatSketch:
@@ -69,19 +69,31 @@ def _bits(cells: DataFrame, size: int) -> np.ndarray:
     return bits
 
 
-def key_filter(keys: DataFrame, key: str) -> Callable[[str], Column]:
-    """A condition that holds for every value among `keys` and for few others.
+class KeyFilter:
+    """Tells for a value whether it may be among some keys: yes for each of them and few others.
 
     It lets a wide table drop most rows that a join would, without being shuffled. Its size is
     fixed (8 MB); an exact join has to follow where a wrong row matters.
     """
-    spark = keys.sparkSession
-    hashed = keys.select((F.pmod(F.xxhash64(key), F.lit(CELLS)) + 1).alias("cell"))
-    shared = spark.sparkContext.broadcast(_bits(hashed, CELLS))
 
-    @F.pandas_udf("boolean")
-    def known(cells: pd.Series) -> pd.Series:
-        at = cells.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+    def __init__(self, keys: DataFrame, key: str):
+        hashed = keys.select((self.cell(key) + 1).alias("cell"))
+        self.shared = keys.sparkSession.sparkContext.broadcast(_bits(hashed, CELLS))
 
-    return lambda column: known(F.pmod(F.xxhash64(column), F.lit(CELLS)))
+    @staticmethod
+    def cell(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(CELLS))
+
+    def column(self, column: str) -> Column:
+        """The answer for each row of a table."""
+        shared = self.shared
+
+        @F.pandas_udf("boolean")
+        def known(cells: pd.Series) -> pd.Series:
+            return pd.Series(may_hold(shared.value, cells.to_numpy()))
+
+        return known(self.cell(column))
+
+
+def may_hold(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return (bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
