@@ -81,7 +81,9 @@ def scan(spark: SparkSession, root: str, spec: TableSpec) -> KeyedTable:
 def save(t: KeyedTable, root: str, buckets: int | None = None) -> str:
     """Persist `t` as a new snapshot under `root` and return its path."""
     store = SnapshotStore(t.df.sparkSession, root, key=list(t.spec.key), buckets=buckets)
-    return store.write(t.df, sort_by=list(t.spec.key))
+    # Rows of a bucket meet in one task first, which then writes one file for it.
+    rows = t.df.repartition(buckets, *t.spec.key) if buckets else t.df
+    return store.write(rows, sort_by=list(t.spec.key))
 
 
 def save_tuples(t: KeyedTable, rows: DataFrame) -> KeyedTable:
@@ -138,8 +140,10 @@ def remove_from_set(t: KeyedTable, rows: DataFrame, column: str, order_by: Seque
 
 
 def overwrite_set(t: KeyedTable, rows: DataFrame, column: str, order_by: Sequence[str] | None = None) -> KeyedTable:
-    """The chosen row's set replaces the stored one; other columns carried are replaced."""
-    return upsert(t, rows, order_by)
+    """The chosen row's set replaces the stored one in `column`; other columns carried are
+    replaced, other set columns are left as stored."""
+    others = [c for c in t.spec.set_columns if c != column]
+    return upsert(t, rows.drop(*others), order_by)
 
 
 def update(t: KeyedTable, keys: DataFrame, assignments: Mapping[str, Column]) -> KeyedTable:

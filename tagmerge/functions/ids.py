@@ -25,7 +25,8 @@ def normalize_id(c: Column | str) -> Column:
 
 def normalize_lookup_id(c: Column | str) -> Column:
     """Key a listed id is looked up by: lower case, then upper case if it contains '-'."""
-    return normalize_id(F.lower(as_col(c)))
+    # Spark shortens upper(lower(x)) to upper(x), which differs for letters such as 'ẞ'.
+    return normalize_id(F.concat(F.lower(as_col(c)), F.lit("")))
 
 
 def is_lookup_line(c: Column | str, min_length: int = MIN_LOOKUP_LENGTH) -> Column:

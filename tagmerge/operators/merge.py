@@ -226,4 +226,7 @@ def merge_rows(
         return materialize(inc, key, mode, set_columns, value_columns, columns)
     state = initial_state(table, key, mode, set_columns, value_columns, order_types(rows, order_by))
     merged = combine_state(state, inc, key, mode, set_columns, value_columns)
-    return materialize(merged, key, mode, set_columns, value_columns, columns)
+    out = materialize(merged, key, mode, set_columns, value_columns, columns)
+    # The table keeps its column types, whatever types the rows came with.
+    stored, found = (dict(x.dtypes) for x in (table, out))
+    return out.select(*[F.col(c) if found[c] == stored[c] else F.col(c).cast(stored[c]).alias(c) for c in columns])

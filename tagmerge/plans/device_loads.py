@@ -97,13 +97,15 @@ def load_feed(
 ) -> DataFrame:
     """The loader: read a Parquet or JSON-lines feed, prepare it and merge it by key.
 
-    The operation is checked before anything is read. JSON lines that cannot be loaded
-    are written to a quarantine table beside the snapshots, with file and line number.
+    The operation is checked before anything is read. A Parquet feed is ordered by its `seq`
+    column unless `order_by` names others; without any, a key gets the greatest of its values.
+    JSON lines that cannot be loaded are written to a quarantine table beside the snapshots, with file and line number.
     """
     check_operation(operation)
     if format == "parquet":
-        order = tuple(order_by or SEQ_ORDER)
-        records = feed_records(read_parquet_feed(spark, feed_path).select("did", "tags", "os", *order), order)
+        feed = read_parquet_feed(spark, feed_path)
+        order = tuple(c for c in SEQ_ORDER if c in feed.columns) if order_by is None else tuple(order_by)
+        records = feed_records(feed.select("did", "tags", "os", *order), order)
     elif format == "json":
         order = tuple(order_by or LINE_ORDER)
         classified = classify_feed_lines(read_text_lines(spark, feed_path, "source_file"))
@@ -146,6 +148,11 @@ def _parquet_load(spark: SparkSession, data_dir: str, operation: str, order_by:
     return load_records(spark, table, records, new_run_dir(spark, "device_tags"), operation, order_by)
 
 
+def load_feed_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert a feed that has only ids, tags and os codes: each key gets its greatest values."""
+    return _parquet_load(spark, data_dir, "upsert", ())
+
+
 def _json_load(spark: SparkSession, data_dir: str, operation: str) -> DataFrame:
     check_operation(operation)
     root = new_run_dir(spark, "device_tags")

@@ -56,13 +56,17 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     blank = line.rlike(r"^\s*$")
-    v = F.try_parse_json(line)
-    # parse_json accepts a valid prefix; wrapping the line in [ ] must give one element.
+    # Only the feed's own fields are decoded, so that others may repeat or hold anything.
+    v = F.from_json(line, "did variant, tags variant, os variant, _corrupt_record string", {"allowSingleQuotes": "false"})
+    # Parsers accept a valid prefix: the line must be one element of a list, and what follows
+    # it in an enclosing object must still be found.
     exactly_one = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == F.lit(1)
-    is_object = v.isNotNull() & F.coalesce(exactly_one, F.lit(False)) & line.rlike(r"^\s*\{")
-    fields = {name: F.variant_get(F.col("_v"), f"$.{name}", "variant") for name in _ALLOWED_TYPES}
+    ends = F.get_json_object(F.concat(F.lit('{"v":'), line, F.lit(',"_end":1}')), "$._end") == F.lit("1")
+    intact = F.col("_v._corrupt_record").isNull()
+    is_object = intact & F.coalesce(exactly_one & ends, F.lit(False)) & line.rlike(r"^\s*\{")
+    fields = {name: F.col(f"_v.{name}") for name in _ALLOWED_TYPES}
     types = {name: F.schema_of_variant(fields[name]) for name in fields}
-    did_text = F.variant_get(F.col("_v"), "$.did", "string")
+    did_text = F.try_variant_get(fields["did"], "$", "string")
     did_not_text = fields["did"].isNull() | (types["did"] != F.lit("STRING"))
     bad_tags = fields["tags"].isNotNull() & ~types["tags"].isin(*_ALLOWED_TYPES["tags"])
     bad_os = fields["os"].isNotNull() & ~types["os"].isin(*_ALLOWED_TYPES["os"])
@@ -77,7 +81,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.withColumns({"blank": blank, "_v": v}).withColumn("_is_object", is_object)
     parsed = parsed.withColumns({"reason": reason, "readable": F.coalesce(readable, F.lit(False))})
     values = {
-        f.name: F.when(F.col("readable"), F.variant_get(F.col("_v"), f"$.{f.name}", f.dataType.simpleString()))
+        f.name: F.when(F.col("readable"), F.variant_get(fields[f.name], "$", f.dataType.simpleString()))
         for f in FEED_SCHEMA
     }
     return parsed.withColumns(values).drop("_v", "_is_object")
