@@ -41,7 +41,8 @@ def bulk_lookup(
 
     One left join on the key: the table is scanned once for the whole list instead of
     once per id. A key listed very often lands in one join partition; adaptive
-    execution splits such a partition of the list side.
+    execution splits such a partition of the list side unless the table is stored in
+    buckets, for which there is `bulk_lookup_in_buckets`.
     """
     probe = lookup_keys(lines, line_column, key).select(*carry, key)
     stored = table.select(key, F.lit(True).alias("_found"), *columns)
@@ -49,3 +50,24 @@ def bulk_lookup(
     return joined.select(
         *carry, key, F.coalesce(F.col("_found"), F.lit(False)).alias("found"), *[F.col(c) for c in columns]
     )
+
+
+def bulk_lookup_in_buckets(
+    lines: DataFrame,
+    table: DataFrame,
+    line_column: str = "line",
+    key: str = "did",
+    columns: Sequence[str] = ("tag",),
+    carry: Sequence[str] = ("list_name", "line_no"),
+    parts: int = 32,
+) -> DataFrame:
+    """`bulk_lookup` for a table bucketed by key, which stays where it is.
+
+    Lines are dealt to `parts` parts. The table is asked once for each key and part, and the
+    answers are joined back on both, so that no task gets all lines of a key listed very often.
+    """
+    probe = lookup_keys(lines, line_column, key).select(*carry, key, F.pmod(F.xxhash64(*carry), F.lit(parts)).alias("_part"))
+    stored = table.select(key, F.lit(True).alias("_found"), *columns)
+    answers = probe.select(key, "_part").distinct().join(stored, on=key, how="left")
+    joined = probe.join(answers, on=[key, "_part"])
+    return joined.select(*carry, key, F.coalesce(F.col("_found"), F.lit(False)).alias("found"), *columns)

@@ -299,7 +299,7 @@ def export_to_keyed_store(
 ) -> DataFrame:
     """Upsert the feed and hand the merged table to a keyed store through its connector.
 
-    Rows are hash-partitioned by key and sorted within each partition, so a connector
+    The merge leaves rows partitioned by key, and they are sorted within each partition, so a connector
     that writes per partition sends each store node a key range in order. With the
     default file formats the target folder is read back.
     """
@@ -307,7 +307,7 @@ def export_to_keyed_store(
     records = feed_records(read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq"]), SEQ_ORDER)
     merged = merge_feed(table, records.where(is_valid_key("did")), "upsert", SEQ_ORDER)
     out = target or new_run_dir(spark, "keyed_store")
-    writer = merged.repartition("did").sortWithinPartitions("did").write.format(format).options(**(options or {}))
+    writer = merged.sortWithinPartitions("did").write.format(format).options(**(options or {}))
     writer.mode("append").save(out)
     return spark.read.format(format).options(**(options or {})).load(out)
 

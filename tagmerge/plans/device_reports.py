@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmerge.functions import is_lookup_line, normalize_lookup_id, tag_count as tag_count_of
-from tagmerge.operators.lookup import bulk_lookup, lookup_keys, point_lookup as point_lookup_rows
+from tagmerge.operators.lookup import bulk_lookup, bulk_lookup_in_buckets, lookup_keys, point_lookup as point_lookup_rows
 from tagmerge.operators.shape import preview, select_where
 from tagmerge.plans.device_loads import SEQ_ORDER, load_records
 from tagmerge.plans.tables import read_input, read_table
@@ -114,7 +114,7 @@ def bulk_lookup_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, "device_tags")
     records = feed_records(read_input(spark, data_dir, "tag_feed", ["did", "tags", "os", "seq"]), SEQ_ORDER)
     appended = load_records(spark, table, records, new_run_dir(spark, "device_tags"), "append", SEQ_ORDER)
-    return bulk_lookup(read_table(spark, data_dir, "lookup_lines"), appended)
+    return bulk_lookup_in_buckets(read_table(spark, data_dir, "lookup_lines"), appended)
 
 
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:

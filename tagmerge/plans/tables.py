@@ -48,39 +48,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-# Inputs up to this size may be re-dealt over the cores; shuffling them costs seconds.
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def _input_bytes(df: DataFrame) -> int:
-    jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input over the session's cores when it arrives in fewer splits.
-
-    A small file with one row group is read by one task, which would then also do all
-    the row-wise preparation and the map-side reduction alone. Only inputs of fewer
-    splits than cores and at most SPREAD_LIMIT_BYTES are re-dealt; anything larger is
-    returned unchanged, so no shuffle of a large feed is ever added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) > SPREAD_LIMIT_BYTES:
-        return df
-    # Hashing whole rows spreads them evenly and, unlike round-robin, needs no sort to
-    # give the same partitions when a task is retried.
-    hashable = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
-    return df.repartition(cores, *hashable) if hashable else df.repartition(cores)
-
-
 def read_input(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """An incoming table (a feed or a change log), cut to `columns` and then spread over
-    the cores if it is too narrow; the cut comes first so that the scan reads only them."""
+    """An incoming table (a feed or a change log), cut to `columns`."""
     df = read_table(spark, data_dir, name)
-    return spread(df.select(*columns) if columns else df)
+    return df.select(*columns) if columns else df

@@ -4,7 +4,8 @@ A feed row is `did, tags, os`: a device id as the upstream wrote it, a comma-sep
 tag string and an OS code. Parquet feeds are read with their stored schema. JSON-lines
 feeds are checked line by line; a line is loadable only if it is exactly one JSON object
 whose `did` is a non-empty string, whose `tags` is a string, null or absent, and whose
-`os` is an integer within 64 bits, null or absent. Other fields are ignored. Lines that
+`os` is an integer within 64 bits, null or absent. Other fields are ignored. A line with
+bytes that are not UTF-8 is no JSON object. Lines that
 fail are set aside with the first reason that applies, never silently dropped.
 """
 
@@ -63,7 +64,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     exactly_one = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == F.lit(1)
     ends = F.get_json_object(F.concat(F.lit('{"v":'), line, F.lit(',"_end":1}')), "$._end") == F.lit("1")
     intact = F.col("_v._corrupt_record").isNull()
-    is_object = intact & F.coalesce(exactly_one & ends, F.lit(False)) & line.rlike(r"^\s*\{")
+    is_object = F.is_valid_utf8(line) & intact & F.coalesce(exactly_one & ends, F.lit(False)) & line.rlike(r"^\s*\{")
     fields = {name: F.col(f"_v.{name}") for name in _ALLOWED_TYPES}
     types = {name: F.schema_of_variant(fields[name]) for name in fields}
     did_text = F.try_variant_get(fields["did"], "$", "string")
@@ -95,7 +96,7 @@ def loadable_lines(classified: DataFrame) -> DataFrame:
 def invalid_lines(classified: DataFrame) -> DataFrame:
     """Non-blank lines that a load cannot merge, with their file, number, text and reason."""
     return classified.where(~F.col("blank") & F.col("reason").isNotNull()).select(
-        "source_file", "line_no", "line", "reason"
+        "source_file", "line_no", F.make_valid_utf8("line").alias("line"), "reason"
     )
 
 
@@ -108,7 +109,7 @@ def read_json_feed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     classified = classify_feed_lines(read_text_lines(spark, path, "source_file"))
     good = classified.where(F.col("readable")).select("source_file", "line_no", *FEED_SCHEMA.fieldNames())
     bad = classified.where(~F.col("blank") & ~F.col("readable"))
-    return good, bad.select("source_file", "line_no", "line", "reason")
+    return good, bad.select("source_file", "line_no", F.make_valid_utf8("line").alias("line"), "reason")
 
 
 def prepare_feed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -9,10 +9,17 @@ holding its file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagmerge.sources.text_lines import read_text_lines
 
 
-def read_id_lists(spark: SparkSession, path: str) -> DataFrame:
-    """`list_name, line_no, line` for every line of every list under `path`."""
-    return read_text_lines(spark, path, name_column="list_name", stem_names=True)
+def read_id_lists(spark: SparkSession, path: str, windows_line_ends: bool = False) -> DataFrame:
+    """`list_name, line_no, line` for every line of every list under `path`.
+
+    With `windows_line_ends` a '\\r' at the end of a line belongs to its end, not to the id.
+    Bytes that are not UTF-8 become U+FFFD.
+    """
+    lines = read_text_lines(spark, path, name_column="list_name", stem_names=True)
+    line = F.make_valid_utf8("line")
+    return lines.withColumn("line", F.regexp_replace(line, r"\r\z", "") if windows_line_ends else line)

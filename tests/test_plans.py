@@ -8,9 +8,11 @@ import pytest
 
 from tagmerge.functions import is_valid_key
 from tagmerge.jobs import JOBS
+from tagmerge.operators.lookup import bulk_lookup, bulk_lookup_in_buckets
 from tagmerge.plans.device_loads import merge_feed
 from tagmerge.plans.tables import read_table
 from tagmerge.sources.feed import feed_records
+from tagmerge.sources.snapshots import SnapshotStore
 from tests.conftest import data_root
 
 
@@ -53,3 +55,24 @@ def test_hot_keys_are_spread_by_element(spark, small):
     plan = _plan(merge_feed(table, records, "append"))
     assert "hashpartitioning(did#" in plan and ", _e#" in plan
     assert "HashAggregate(keys=[did#" in plan
+
+
+def test_much_listed_id_is_spread_over_a_bucketed_table(spark, scratch):
+    stored = spark.createDataFrame([(f"k{i:04}", [str(i)]) for i in range(50)], "did string, tag array<string>")
+    store = SnapshotStore(spark, f"{scratch}/t", key=["did"], buckets=4)
+    store.write(stored)
+    lines = [("l" if i % 7 else None, i, "k0001" if i % 3 == 0 else f"k{i:04}") for i in range(90)] + [("l", 99, "abc")]
+    lines = spark.createDataFrame(lines, "list_name string, line_no int, line string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = bulk_lookup_in_buckets(lines, store.read())
+        plan = _plan(found)
+        got = sorted(map(tuple, found.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(got) == 90 and got == sorted(map(tuple, bulk_lookup(lines, stored).collect()), key=repr)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("_part" in line for line in shuffles) >= 2
+    scan = next(i for i, line in enumerate(plan.splitlines()) if "FileScan" in line)
+    assert "Exchange" not in "".join(plan.splitlines()[scan - 3 : scan])

@@ -118,14 +118,32 @@ def test_missing_id_list_raises(spark, scratch):
         read_id_lists(spark, f"{scratch}/no-such-lists").collect()
 
 
-def test_large_files_are_numbered_across_splits(spark, scratch):
-    lines = [f"line {i}" + "," * (i % 5) for i in range(1, 80)] + ["", " tail ", "x\ry"]
-    _write(f"{scratch}/big/a.csv", "\n".join(lines) + "\n")
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+@pytest.mark.parametrize("end", ["", "\n"])
+@pytest.mark.parametrize("split_bytes", ["64", "128m"])
+def test_lines_are_exact_however_files_are_split(spark, scratch, mark, end, split_bytes):
+    lines = [mark + "é first", *(f"line {i}" + "," * (i % 5) for i in range(1, 80)), "", " tail ", "x\ry"]
+    _write(f"{scratch}/big/a b%20.csv", "\n".join(lines) + end)
+    _write(f"{scratch}/big/in/b.csv", mark + "\n")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
-        assert spark.read.text(f"{scratch}/big").rdd.getNumPartitions() > 5
-        split = read_text_lines(spark, f"{scratch}/big", "f", whole_file_limit=0)
-        assert sorted(tuple(r) for r in split.collect()) == sorted(("a.csv", i + 1, line) for i, line in enumerate(lines))
+        got = sorted(tuple(r) for r in read_text_lines(spark, f"{scratch}/big", "f").collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [*(("a b%20.csv", i + 1, line) for i, line in enumerate(lines)), ("in/b.csv", 1, mark)]
+
+
+def test_bytes_outside_utf8_are_set_aside(spark, scratch):
+    os.makedirs(f"{scratch}/feed")
+    with open(f"{scratch}/feed/a.json", "wb") as f:
+        f.write(b'{"did":"ok"}\n{"did":"b\xffd"}\n')
+    good, bad = read_json_feed(spark, f"{scratch}/feed")
+    assert [r["did"] for r in good.collect()] == ["ok"]
+    assert [tuple(r) for r in bad.collect()] == [("a.json", 2, '{"did":"b\ufffdd"}', "not_object")]
+
+
+def test_id_lists_with_windows_line_ends(spark, scratch):
+    _write(f"{scratch}/ids/a.csv", "abcd\r\nx\ry\r\n")
+    assert {r["line"] for r in read_id_lists(spark, f"{scratch}/ids").collect()} == {"abcd\r", "x\ry\r"}
+    assert {r["line"] for r in read_id_lists(spark, f"{scratch}/ids", windows_line_ends=True).collect()} == {"abcd", "x\ry"}
