@@ -4,7 +4,8 @@ Two texts are linked if their sets of five-word shingles have a Jaccard similari
 0.75. Texts with equal sets form one class from the start. A signature keeps both the minimum
 and the maximum of each permutation of a class's shingles; classes that agree in a band of the
 signature are compared on their full sets. A large bucket is never expanded into all pairs:
-its members meet its pivots, and links to a pivot connect them.
+its members meet its pivots, and links to a pivot connect most of them. The others are compared
+with every class that holds one of their rarest shingles, as each class they link to must.
 """
 
 from __future__ import annotations
@@ -117,6 +118,38 @@ def _candidates(classes: DataFrame, folder: str) -> DataFrame:
     return pairs.union(met).where(alike).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    left, right = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
+    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+    return both.where(100 * F.col("common") >= SIMILARITY * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
+
+
+def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes in large buckets that may be linked although `groups` keeps them apart.
+
+    Only classes outside the largest group of a bucket can have such links. With all shingles
+    in one order, rarest first, two sets of n and m shingles that are similar enough share one
+    of the first n / 4 + 1 of the one and m / 4 + 1 of the other (for a similarity of 0.75).
+    """
+    large = members.where(F.col("size") > SMALL_BUCKET).join(groups.withColumnRenamed("node", "id"), "id", "left")
+    large = large.select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
+    parts = large.groupBy("bucket", "component").agg(F.count("*").alias("classes"))
+    parts = parts.groupBy("bucket").agg(F.max(F.struct("classes", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    outside = F.max(F.col("component") != F.col("main.component")).alias("outside")
+    classes = large.join(parts, "bucket").groupBy("id", "n", "component").agg(outside)
+    held = classes.select("id").join(sets.withColumnRenamed("doc_id", "id"), "id").select("id", F.explode("shingles").alias("shingle"))
+    ranked = held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    ranked = ranked.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
+    rarest = F.slice("ranked", F.lit(1), F.expr(f"int(n * {100 - SIMILARITY} div 100 + 1)"))
+    rare = classes.join(ranked, "id").select("id", "n", "component", "outside", F.explode(rarest).alias("rare"))
+    rare = rare.where("rare.holders > 1").withColumn("rare", F.col("rare.shingle"))
+    other = rare.select("rare", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
+    alike = 100 * F.least("n", "other_n") >= SIMILARITY * F.greatest("n", "other_n")
+    pairs = rare.where("outside").join(other, "rare").where(alike & (F.col("component") != F.col("other_component")))
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def find_groups(docs: DataFrame) -> DataFrame:
     """One row for each row of `docs` (doc_id, text): n_shingles, component_id and kept.
 
@@ -133,12 +166,14 @@ def find_groups(docs: DataFrame) -> DataFrame:
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*equal).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     _candidates(classes.withColumnRenamed("n_shingles", "n"), folder).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id"))).write.parquet(f"{folder}/sets")
+    members = spark.read.parquet(f"{folder}/buckets")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.where(F.col("size") > SMALL_BUCKET).select("id"))
+    _shingle_sets(docs, compared).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    left, right = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
-    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-    links = both.where(100 * F.col("common") >= SIMILARITY * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
-    groups = connected_components(links, f"{folder}/components")
+    groups = connected_components(_links(pairs, sets), f"{folder}/components")
+    _open_pairs(members, groups, sets).write.parquet(f"{folder}/open")
+    more = _links(spark.read.parquet(f"{folder}/open"), sets)
+    groups = connected_components(groups.toDF("a", "b").union(more), f"{folder}/all-components")
     ids = classes.select(*equal, "id").join(groups, classes["id"] == groups["node"], "left").select(*equal, F.coalesce("component", "id").alias("component_id"))
     found = signed.drop("bands").join(ids, equal, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
