@@ -142,11 +142,13 @@ def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     ranked = held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
     ranked = ranked.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
     rarest = F.slice("ranked", F.lit(1), F.expr(f"int(n * {100 - SIMILARITY} div 100 + 1)"))
-    rare = classes.join(ranked, "id").select("id", "n", "component", "outside", F.explode(rarest).alias("rare"))
-    rare = rare.where("rare.holders > 1").withColumn("rare", F.col("rare.shingle"))
-    other = rare.select("rare", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
-    alike = 100 * F.least("n", "other_n") >= SIMILARITY * F.greatest("n", "other_n")
-    pairs = rare.where("outside").join(other, "rare").where(alike & (F.col("component") != F.col("other_component")))
+    placed = F.transform(rarest, lambda x, at: F.struct(x["shingle"].alias("shingle"), x["holders"].alias("holders"), at.alias("at")))
+    rare = classes.join(ranked, "id").select("id", "n", "component", "outside", F.explode(F.filter(placed, lambda x: x["holders"] > 1)).alias("rare"))
+    rare = rare.select("rare.shingle", "id", "component", "outside", "n", (F.col("n") - F.col("rare.at")).alias("rest"))
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "rest")])
+    # What two sets share begins with the first rare shingle they share, and has to be enough.
+    enough = (100 + SIMILARITY) * F.least("rest", "other_rest") >= SIMILARITY * (F.col("n") + F.col("other_n"))
+    pairs = rare.where("outside").join(other, "shingle").where(enough & (F.col("component") != F.col("other_component")))
     return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
