@@ -25,8 +25,6 @@ from tagmerge.llm.words import add_columns, map_batches, mix, slices
 
 ORDER = 4
 UNKNOWN = "und"
-#: Most n-grams that a model keeps over all languages, the most frequent first (about 200 MB).
-MODEL_GRAMS = 4_000_000
 #: Texts per language, at most, that calibrate the rejection.
 CALIBRATION_TEXTS = 2_000
 _DISCOUNT = 0.75
@@ -166,11 +164,14 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Fit one model per value of `lang` on all rows with a text and a language."""
-    top = count_grams(docs).orderBy(F.desc("n"), "lang", "gram").limit(MODEL_GRAMS).toPandas()
-    languages = sorted(top["lang"].unique())
-    column = top["lang"].map({k: i for i, k in enumerate(languages)}).to_numpy(np.int64)
-    model = _fit(languages, column, top["gram"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64))
+    """Fit one model per value of `lang` on all rows with a text and a language.
+
+    A model holds every n-gram of its language, so that rare languages are as complete as others.
+    """
+    grams = count_grams(docs).toPandas()
+    languages = sorted(grams["lang"].unique())
+    column = grams["lang"].map({k: i for i, k in enumerate(languages)}).to_numpy(np.int64)
+    model = _fit(languages, column, grams["gram"].to_numpy(np.int64).view(np.uint64), grams["n"].to_numpy(np.float64))
     return _calibrate(model, docs) if languages else model
 
 

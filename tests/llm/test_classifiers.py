@@ -32,6 +32,19 @@ def test_languages_of_texts_not_seen_in_training(spark):
     assert [r.rejected for r in rows if r.doc_id == 103] == [True]
 
 
+def test_a_rare_language_keeps_its_ngrams(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(prose(rng, SYLLABLES["aa"]), "aa") for _ in range(200)] + [(prose(rng, SYLLABLES["bb"], 8), "bb")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    # A limit on rows cuts here as it would in a corpus far larger than it.
+    limit = type(docs).limit
+    monkeypatch.setattr(type(docs), "limit", lambda frame, n: limit(frame, min(n, 100)))
+    monkeypatch.setattr(language, "_calibrate", lambda model, docs: model)
+    model = language.train(docs)
+    assert model.languages == ["aa", "bb"]
+    assert model.index[4].size == language.count_grams(docs).select("gram").distinct().count() > 100
+
+
 def test_without_known_languages_every_text_is_undetermined(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language.train(empty)
