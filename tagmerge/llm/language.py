@@ -17,16 +17,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmerge.llm.hashes import SortedHashes
 from tagmerge.llm.words import add_columns, map_batches, mix, slices
+from tagmerge.workspace import new_run_dir
 
 ORDER = 4
 UNKNOWN = "und"
-#: Texts per language, at most, that calibrate the rejection.
-CALIBRATION_TEXTS = 2_000
+#: A language with fewer texts is also allowed the distance that is usual over all languages.
+FEW_TEXTS = 1_000
 _DISCOUNT = 0.75
 _SPACE = 32
 
@@ -217,31 +218,43 @@ def _sorted(keys: np.ndarray, logs: np.ndarray) -> tuple[SortedHashes, np.ndarra
 
 
 def _calibrate(model: LanguageModel, docs: DataFrame) -> LanguageModel:
-    """Learn from known texts how far a text's fit may lie from what is usual.
+    """Learn from all known texts how far a text's fit may lie from what is usual.
 
     The allowed distance widens for short texts, whose fit varies more.
     """
-    n = len(model.languages)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    n, spark = len(model.languages), docs.sparkSession
+    shared, folder = spark.sparkContext.broadcast(model), new_run_dir(spark, "language-fits")
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    share = min(1.0, 4 * n * CALIBRATION_TEXTS / max(1, known.count()))
-    sample = add_columns(known.sample(share, seed=7), "fit array<double>, letters long", lambda t: _fits(shared.value, t), keep_text=False)
-    rows = sample.where("letters > 0").limit(4 * n * CALIBRATION_TEXTS).toPandas()
-    model.typical, model.spread, model.limit = np.full(n, -model.floor), np.ones(n), np.full(n, -2 * model.floor)
-    for i, language in enumerate(model.languages):
-        own = rows[rows["lang"] == language]
-        if len(own):
-            fit, size = np.array([x[i] for x in own["fit"]]), own["letters"].to_numpy(float)
-            model.typical[i] = np.median(fit)
-            model.spread[i] = np.sqrt(np.mean((fit - model.typical[i]) ** 2 * size))
-            model.limit[i] = np.quantile(fit - 6 * model.spread[i] / np.sqrt(size), 0.999) + 0.25 * model.typical[i]
-            model.limit[i] = max(model.limit[i], 1.25 * model.typical[i])
+    fits = add_columns(known, "fits array<double>, letters long", lambda t: _fits(shared.value, t), keep_text=False)
+    place = (F.array_position(F.lit(model.languages), F.col("lang")) - 1).cast("int")
+    fits.where("letters > 0").select(place.alias("place"), F.get("fits", place).alias("fit"), "letters").write.parquet(folder)
+    fits = spark.read.parquet(folder)
+
+    def summary(value: Column, missing: float) -> np.ndarray:
+        """A value for each language and, at the end, one for the texts of all."""
+        found = np.full(n + 1, missing, dtype=np.float64)
+        for at, x in fits.rollup("place").agg(value).collect():
+            found[n if at is None else at] = x
+        return found
+
+    def own(values: np.ndarray) -> Column:
+        return F.get(F.lit(values[:n].tolist()), F.col("place"))
+
+    few = summary(F.count("*"), 0)[:n] < FEW_TEXTS
+    typical = summary(F.percentile_approx("fit", 0.5), -model.floor)
+    spread = summary(F.sqrt(F.avg((F.col("fit") - own(typical)) ** 2 * F.col("letters"))), 1.0)
+    spread[:n] = np.where(few, np.maximum(spread[:n], spread[n]), spread[:n])
+    beyond = F.col("fit") - 6 * own(spread) / F.sqrt("letters")
+    limit = np.maximum(summary(F.percentile_approx(beyond, 0.999), -model.floor) + 0.25 * typical, 1.25 * typical)
+    limit[:n] = np.where(few, np.maximum(limit[:n], limit[n]), limit[:n])
+    model.typical, model.spread, model.limit = typical[:n], spread[:n], limit[:n]
     return model
 
 
 def _fits(model: LanguageModel, texts: pa.Array) -> list:
     fits, letters = model.entropies(texts)
-    return [pa.array(list(fits), pa.list_(pa.float64())), pa.array(letters, pa.int64())]
+    offsets = np.arange(len(fits) + 1, dtype=np.int32) * len(model.languages)
+    return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(fits.ravel())), pa.array(letters, pa.int64())]
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = True) -> DataFrame:

@@ -45,6 +45,15 @@ def test_a_rare_language_keeps_its_ngrams(spark, monkeypatch):
     assert model.index[4].size == language.count_grams(docs).select("gram").distinct().count() > 100
 
 
+def test_short_texts_of_a_language_with_a_single_known_text(spark):
+    rng = random.Random(6)
+    rows = [(prose(rng, SYLLABLES["aa"], rng.randint(2, 40)), "aa") for _ in range(300)] + [(prose(rng, SYLLABLES["bb"], 60), "bb")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    new = spark.createDataFrame([(prose(rng, SYLLABLES["bb"], 2),) for _ in range(200)] + [("qwx zzqj " * 50,)], "text string")
+    found = language.identify(new, model).collect()
+    assert [r.text[:3] for r in found if r.rejected] == ["qwx"]
+
+
 def test_without_known_languages_every_text_is_undetermined(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language.train(empty)
