@@ -24,7 +24,11 @@ from tagmerge.llm.words import add_columns
 #: Pages that the model is trained on, at most.
 TRAINING_PAGES = 400
 
-_HIDDEN = "script style noscript template textarea title iframe object svg select button head".split()
+#: Elements whose text is not shown. What is in the first ones is never markup, so that without
+#: an end tag they run to the end of the page. Only the last ones can hold others of their kind.
+_RAW = "script style title textarea".split()
+_NESTED = {"template", "object", "svg"}
+_HIDDEN = {"noscript", "iframe", "select", "button"} | _NESTED
 _MAIN_TAGS = {"article", "main"}
 _SIDE_TAGS = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -46,7 +50,7 @@ _SIDE_WORDS = set(
 )
 _QUOTED = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_HIDDEN)})\b(?:{_QUOTED}|[^>]*+>).*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)({_QUOTED}|[^>]*+>)|<[!?][^>]*+>",
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_RAW)})\b(?:{_QUOTED}|[^>]*+>).*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)({_QUOTED}|[^>]*+>)|<[!?][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -56,18 +60,53 @@ _WORD = re.compile(r"[a-z]+")
 _MARKUP = slice(0, 7)
 
 
+def _hidden_ends(tokens: list[re.Match], names: list[str]) -> dict[int, int]:
+    """The token at which each hidden element ends, by the token that begins it.
+
+    That is its end tag. An element without one ends at the next block or element of its kind.
+    """
+    ends, opened = {}, {name: [] for name in _HIDDEN}
+    following = dict.fromkeys(_HIDDEN, len(tokens))
+    for i, name in enumerate(names):
+        if name in _HIDDEN:
+            if tokens[i][2]:
+                if opened[name]:
+                    ends[opened[name].pop()] = i
+            elif not (name == "svg" and tokens[i][4].endswith("/>")):
+                if name not in _NESTED:
+                    opened[name].clear()
+                opened[name].append(i)
+                ends[i] = -1
+    if -1 in ends.values():
+        for i in range(len(tokens) - 1, -1, -1):
+            if ends.get(i) == -1:
+                ends[i] = following[names[i]]
+            if names[i] in _BLOCKS:
+                following = dict.fromkeys(_HIDDEN, i)
+            elif names[i] in _HIDDEN:
+                following[names[i]] = i
+    return ends
+
+
 class Page:
     """The nodes of a page in page order: parent, tag, marks of markup, and text of leaves."""
 
     def __init__(self, source: str):
         self.parent, self.tag, self.marks, self.depth, self.text, self.linked = [-1], ["html"], [(0, 0)], [0], [""], [0]
         self.stack, self.parts, self.links, self.in_link = [0], [], 0, False
-        at = 0
-        for match in _TOKEN.finditer(source or ""):
+        tokens = list(_TOKEN.finditer(source or ""))
+        names = [(m[3] or "").lower() for m in tokens]
+        ends = _hidden_ends(tokens, names)
+        at = shown = 0
+        for i, (match, name) in enumerate(zip(tokens, names, strict=True)):
+            if i < shown:
+                continue
             self._add_text(source[at : match.start()])
-            at = match.end()
-            closing, name = match[2], (match[3] or "").lower()
-            if name == "a":
+            at, closing = match.end(), match[2]
+            if i in ends:
+                shown = ends[i]
+                at = tokens[shown].start() if shown < len(tokens) else len(source)
+            elif name == "a":
                 self.in_link = not closing
             elif name in ("br", "hr"):
                 self.parts.append(" ")

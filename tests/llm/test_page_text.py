@@ -28,6 +28,25 @@ def test_finds_prose_without_telling_markup(model):
     assert SENTENCE in text and "Home" not in text
 
 
+@pytest.mark.parametrize(
+    ("source", "shown"),
+    [
+        ("<head><title>T</title><body><article><p>one</p></article>", ["one"]),
+        ("<head><title>T</title><style>p{}</style><p>one", ["one"]),
+        ("<head><noscript><p>off</p></noscript></head><p>one</p>", ["one"]),
+        ("<p>one<svg class='x'/> two</p><svg><text>no</text></svg><p>three</p>", ["one two", "three"]),
+        ("<svg><svg><text>no</text></svg><text>no</text></svg><p>one</p>", ["one"]),
+        ("<svg><text>no</text><p>one</p><p>two</p>", ["one", "two"]),
+        ("<button>Go<p>one</p><button><div>Stop</div></button><p>two</p>", ["one", "two"]),
+        ("<select><option>A<div>one</div><select><option>B</select>two", ["one", "two"]),
+        ("<p>one</p><script>var a = '<p>no</p>'", ["one"]),
+        ("<p>one</p><textarea><p>no</p>", ["one"]),
+    ],
+)
+def test_hidden_elements_without_end_tag(source, shown):
+    assert [t for t in page_text.Page(source).text if t] == shown
+
+
 def test_choice_never_keeps_a_node_without_its_parent():
     page = page_text.Page("<div><p>one</p><p>two</p></div><p>three</p>")
     logits = np.array([1.0 if t == "three" or g in ("html", "p") else -9.0 for t, g in zip(page.text, page.tag, strict=True)])
