@@ -170,7 +170,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     pairs = spark.read.parquet(f"{folder}/pairs")
     members = spark.read.parquet(f"{folder}/buckets")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.where(F.col("size") > SMALL_BUCKET).select("id"))
-    _shingle_sets(docs, compared).write.parquet(f"{folder}/sets")
+    _shingle_sets(docs, compared).distinct().write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     groups = connected_components(_links(pairs, sets), f"{folder}/components")
     _open_pairs(members, groups, sets).write.parquet(f"{folder}/open")

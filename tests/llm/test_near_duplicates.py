@@ -60,12 +60,14 @@ def test_many_noisy_copies_and_repeated_rows(spark):
 
 def test_links_that_no_pivot_has(spark, monkeypatch):
     # One bucket for all: a family of copies, unrelated texts, and chains of links among these.
-    monkeypatch.setattr(near_duplicates, "band_keys", lambda hashes, offsets: np.ones(((np.diff(offsets) > 0).sum(), near_duplicates.BANDS), np.uint64))
+    signatures = near_duplicates._signatures
+    monkeypatch.setattr(near_duplicates, "_signatures", lambda texts: [*signatures(texts)[:3], pa.array([[1]] * len(texts), pa.list_(pa.int64()))])
     rows = [(i, " ".join([*(f"w{k}" for k in range(60)), f"end{i}"])) for i in range(40)]
     for chain in range(12):
         rows += [(100 + 10 * chain + i, " ".join(f"c{chain}x{k}" for k in range(6 * i, 6 * i + 60))) for i in range(3)]
-    found = near_duplicates.find_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {tuple(r) for r in found} == brute_force(rows)
+    for repeats in (1, 20):
+        docs = spark.createDataFrame(rows[:40] + rows[40:] * repeats, "doc_id long, text string")
+        assert {tuple(r) for r in near_duplicates.find_groups(docs).collect()} == brute_force(rows)
 
 
 def test_minima_and_maxima_agree_as_often_as_the_sets_are_similar(monkeypatch):
