@@ -182,10 +182,16 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that `find_groups` keeps: one document of each group."""
+    """One document of each group that `find_groups` finds, and each of these once.
+
+    Rows with the same doc_id and text are one document, and so are equal texts without doc_id.
+    """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
     find_groups(docs).where("NOT kept").select("doc_id").distinct().write.parquet(folder)
-    dropped = spark.read.parquet(folder)
-    marked = docs.withColumn("__dropped", KeyFilter(dropped, "doc_id").column("doc_id"))
-    rest = marked.where("__dropped").join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return marked.where("NOT __dropped").select(*docs.columns).union(rest)
+    dropped, row = spark.read.parquet(folder), F.xxhash64("doc_id", "text").alias("__row")
+    repeated = docs.select(row).groupBy("__row").agg(F.count("*").alias("n")).where("n > 1")
+    marked = docs.select("*", row)
+    marked = marked.withColumn("__open", KeyFilter(dropped, "doc_id").column("doc_id") | KeyFilter(repeated, "__row").column("__row"))
+    once = marked.where("__open").dropDuplicates(["doc_id", "text"])
+    rest = once.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return marked.where("NOT __open").select(*docs.columns).union(rest)

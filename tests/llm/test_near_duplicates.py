@@ -70,6 +70,14 @@ def test_links_that_no_pivot_has(spark, monkeypatch):
         assert {tuple(r) for r in near_duplicates.find_groups(docs).collect()} == brute_force(rows)
 
 
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, "same text here", "x")] * 3 + [(2, "same text here", "x"), (3, "another one", "x")]
+    rows += [(None, "no id", "x")] * 3 + [(None, "no id either", "x")]
+    left = near_duplicates.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    expected = [(1, "same text here", "x"), (3, "another one", "x"), (None, "no id", "x"), (None, "no id either", "x")]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_minima_and_maxima_agree_as_often_as_the_sets_are_similar(monkeypatch):
     monkeypatch.setattr(near_duplicates, "BANDS", 400)
     monkeypatch.setattr(near_duplicates, "BAND_VALUES", 2)
