@@ -226,12 +226,14 @@ class PageModel:
 
 
 def train(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> PageModel:
-    """Fit on the pages, at most so many by hash of their html, whose markup names a main part.
+    """Fit on the different pages, at most so many by hash of their html, whose markup names a main part.
 
     Without any such page the model keeps whatever no markup sets aside.
     """
     sample = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select(F.col("html").alias("text"))
-    sample = sample.orderBy(F.xxhash64("text"), "text").limit(training_pages)
+    sample = sample.withColumn("hash", F.xxhash64("text"))
+    first = sample.select("hash").distinct().orderBy("hash").limit(training_pages)
+    sample = sample.join(F.broadcast(first), "hash").dropDuplicates(["hash"]).select("text")
 
     def rows(texts: pa.Array) -> list:
         found = [Page(t) for t in texts.to_pylist()]

@@ -60,6 +60,14 @@ def test_odd_pages_and_columns(spark, model):
     assert page_text.train(spark.createDataFrame([], "html string")).extract(["<p>kept</p><nav>menu</nav>"]) == ["kept"]
 
 
+def test_copies_of_a_page_take_one_place_in_training(spark, monkeypatch):
+    pages, sizes = ["<article>" + f"<p>{SENTENCE}" * n for n in range(1, 6)], []
+    fit = boosted_trees.fit
+    monkeypatch.setattr(boosted_trees, "fit", lambda x, y: sizes.append(len(y)) or fit(x, y))
+    page_text.train(spark.createDataFrame([(p,) for p in pages * 20], "html string"), training_pages=5)
+    assert sizes == [2 * sum(len(page_text.Page(p).tag) for p in pages)]
+
+
 def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(1).normal(size=(2000, 4))
     y = (x[:, 0] * x[:, 2] > 0).astype(float)
