@@ -61,7 +61,7 @@ def test_odd_pages_and_columns(spark, model):
 
 
 def test_copies_of_a_page_take_one_place_in_training(spark, monkeypatch):
-    pages, sizes = ["<article>" + f"<p>{SENTENCE}" * n for n in range(1, 6)], []
+    pages, sizes = ["<article>" + f"<p>{SENTENCE}" * n for n in (1, 2, 3, 4, 6)], []
     fit = boosted_trees.fit
     monkeypatch.setattr(boosted_trees, "fit", lambda x, y: sizes.append(len(y)) or fit(x, y))
     page_text.train(spark.createDataFrame([(p,) for p in pages * 20], "html string"), training_pages=5)
