@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "merged_feed_keys": feed_reports.merged_feed_keys,
     "feed_daily_volume": feed_reports.feed_daily_volume,
     "load_feed_upsert": device_loads.load_feed_upsert,
+    "load_feed_upsert_incremental": device_loads.load_feed_upsert_incremental,
     "load_feed_without_order": device_loads.load_feed_without_order,
     "load_feed_append": device_loads.load_feed_append,
     "load_feed_remove": device_loads.load_feed_remove,

@@ -96,13 +96,6 @@ def reduce_changes(changes: DataFrame, key: str, columns: Sequence[str]) -> Data
     return changes.groupBy(key).agg(*aggs).withColumn(_STORED, F.lit(False))
 
 
-def merge_change_increments(incs: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Several reduced change increments (stacked rows) as one per key: each maximum."""
-    aggs = [F.max(_DELETED).alias(_DELETED), F.max(_WRITTEN).alias(_WRITTEN)]
-    aggs += [F.max(version_column(c)).alias(version_column(c)) for c in columns]
-    return incs.groupBy(key).agg(*aggs).withColumn(_STORED, F.lit(False))
-
-
 def change_state(table: DataFrame, key: str, columns: Sequence[str], seq_type: str = "bigint") -> DataFrame:
     """A stored table as change state: every cell is a change older than any logged one."""
     no_seq = F.lit(None).cast(seq_type)
@@ -131,8 +124,8 @@ def combine_changes(state: DataFrame, inc: DataFrame, key: str, columns: Sequenc
     return s.join(n, on=key, how="full").select(key, *cols)
 
 
-def materialize_changes(state: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The rows a change state stands for."""
+def change_rows(state: DataFrame, key: str, columns: Sequence[str], gone: str, keep: Sequence[Column] = ()) -> DataFrame:
+    """Every key of a change state with its cells; `gone` marks keys that have no row."""
     deleted, written = F.col(_DELETED), F.col(_WRITTEN)
     exists = (deleted.isNull() & (F.col(_STORED) | written.isNotNull())) | F.coalesce(written > deleted, F.lit(False))
     values = []
@@ -140,7 +133,12 @@ def materialize_changes(state: DataFrame, key: str, columns: Sequence[str]) -> D
         last = F.col(version_column(c))
         after_delete = deleted.isNull() | (last["seq"] > deleted)
         values.append(F.when(after_delete, F.when(~last["is_delete"], last["v"])).alias(c))
-    return state.where(exists).select(key, *values)
+    return state.select(key, *values, (~exists).alias(gone), *keep)
+
+
+def materialize_changes(state: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The rows a change state stands for."""
+    return change_rows(state, key, columns, "_gone").where("NOT _gone").drop("_gone")
 
 
 def apply_changes(

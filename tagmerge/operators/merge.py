@@ -62,7 +62,7 @@ def _version(order_by: Sequence[str], value: Column) -> Column:
     return F.struct(F.lit(True).alias(_LOADED), *[F.col(o) for o in order_by], value.alias("v"))
 
 
-def _replaced(mode: str, set_columns: Sequence[str], value_columns: Sequence[str]) -> list[str]:
+def replaced_columns(mode: str, set_columns: Sequence[str], value_columns: Sequence[str]) -> list[str]:
     return list(set_columns) + list(value_columns) if mode == REPLACE else list(value_columns)
 
 
@@ -84,7 +84,7 @@ def reduce_rows(
     key on their own, and the two results, one row per key each, are joined on the key.
     """
     key = list(key)
-    replaced = _replaced(mode, set_columns, value_columns)
+    replaced = replaced_columns(mode, set_columns, value_columns)
     versions = {
         version_column(c): _version(order_by, to_set(c) if c in set_columns else F.col(c)) for c in replaced
     }
@@ -106,27 +106,6 @@ def reduce_rows(
     return per_key.join(elements, on=key, how="left").withColumn(_HIT, F.lit(True))
 
 
-def merge_increments(
-    incs: DataFrame,
-    key: Sequence[str],
-    mode: str,
-    set_columns: Sequence[str] = (),
-    value_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Several reduced increments of the same keys (stacked rows) as one per key.
-
-    Versions take their maximum and incoming sets their union, so folding the merged
-    increment into a state equals folding each increment in turn, in any order.
-    """
-    replaced = _replaced(mode, set_columns, value_columns)
-    aggs = [F.max(version_column(c)).alias(version_column(c)) for c in replaced]
-    for c in set_columns:
-        if c not in replaced:
-            incoming = _incoming_set(c)
-            aggs.append(F.array_distinct(F.flatten(F.collect_list(incoming))).alias(incoming))
-    return incs.groupBy(*key).agg(*aggs).withColumn(_HIT, F.lit(True))
-
-
 def initial_state(
     table: DataFrame,
     key: Sequence[str],
@@ -139,7 +118,7 @@ def initial_state(
 
     Columns the merge does not write are carried along unchanged.
     """
-    replaced = _replaced(mode, set_columns, value_columns)
+    replaced = replaced_columns(mode, set_columns, value_columns)
     kept = [c for c in table.columns if c not in key and c not in replaced]
 
     def stored(c: str) -> Column:
@@ -160,7 +139,7 @@ def combine_state(
 ) -> DataFrame:
     """Merge reduced rows into a state; one full outer join on the key."""
     key = list(key)
-    replaced = _replaced(mode, set_columns, value_columns)
+    replaced = replaced_columns(mode, set_columns, value_columns)
     versions = {version_column(c) for c in replaced}
     s, n = state.alias("s"), inc.alias("n")
     hit = F.col(f"n.{_HIT}").isNotNull()
@@ -190,7 +169,7 @@ def materialize(
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The table a state stands for, with columns in `columns` order."""
-    replaced = _replaced(mode, set_columns, value_columns)
+    replaced = replaced_columns(mode, set_columns, value_columns)
     versions = {version_column(c) for c in replaced}
     hidden = versions | {_HIT} | {_incoming_set(c) for c in set_columns}
     exprs = {c: F.col(c) for c in state.columns if c not in hidden}

@@ -9,7 +9,6 @@ and rejected are kept beside the snapshot.
 
 from __future__ import annotations
 
-import datetime
 import json
 from collections.abc import Sequence
 
@@ -17,13 +16,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagmerge.functions import is_valid_key, set_minus, split_tags, to_set, utc_day
+from tagmerge.operators.folds import Fold, fold_rows, merge_fold, start_table
 from tagmerge.operators.merge import (
     REPLACE,
     check_operation,
-    combine_state,
-    initial_state,
-    materialize,
-    merge_increments,
     merge_rows,
     reduce_rows,
 )
@@ -35,9 +31,9 @@ from tagmerge.sources.feed import (
     loadable_lines,
     read_parquet_feed,
 )
+from tagmerge.sources.bucket_table import BucketTable
 from tagmerge.sources.snapshots import SnapshotStore, read_snapshot
 from tagmerge.sources.text_lines import read_text_lines
-from tagmerge.streaming.micro_batches import COMPACT_EVERY, Fold, commit_increment, current_state, is_committed
 from tagmerge.workspace import bucket_count, new_run_dir
 
 SEQ_ORDER = ("seq",)
@@ -240,54 +236,64 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def day_label(day) -> str:
-    return f"day-{day.isoformat()}"
-
-
 DAY_ORDER = ("day", "seq")
 
 
-def _upsert_fold(table: DataFrame, order_types: Sequence[tuple[str, str]], order_by: Sequence[str]) -> Fold:
-    sets, values = (DEVICE_SET,), DEVICE_VALUES
-    return Fold(
-        initial=lambda: initial_state(table, DEVICE_KEY, REPLACE, sets, values, order_types),
-        reduce=lambda records: reduce_rows(records, DEVICE_KEY, REPLACE, sets, values, order_by),
-        merge=lambda incs: merge_increments(incs, DEVICE_KEY, REPLACE, sets, values),
-        combine=lambda state, inc: combine_state(state, inc, DEVICE_KEY, REPLACE, sets, values),
-    )
+def device_fold(operation: str, order_types: Sequence[tuple[str, str]]) -> Fold:
+    """Feed records folded into the device table in any batches, ordered by the columns of `order_types`."""
+    return merge_fold(DEVICE_KEY, check_operation(operation), (DEVICE_SET,), DEVICE_VALUES, order_types, ("did", "tag", "os"))
 
 
-def replay_daily_loads(
-    spark: SparkSession, data_dir: str, store_root: str | None = None, compact_every: int = COMPACT_EVERY
-) -> DataFrame:
+def replay_daily_loads(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the table by upserting the feed one calendar day (UTC) of `ts` at a time.
 
-    Days are loaded oldest first; rows with NULL `ts` belong to no day. Each day's rows
-    are reduced per key with the version (day, seq) and committed as that day's version
-    of the table, a delta written in proportion to the day. Every `compact_every` days
-    the versions are folded into a new base. Because a later day's version always wins,
-    the table equals loading the days one after the other. A rerun with the same
-    `store_root` resumes after the last day whose version is complete.
+    Days are loaded oldest first, each making a version of the table labelled `day-<date>`
+    that stays readable; rows with NULL `ts` belong to no day. The feed is first written by
+    day, so that each load reads its own day only. A rerun with the same `store_root`
+    resumes after the last day whose version is complete.
+    """
+    feed = read_table(spark, data_dir, "tag_feed").where("ts IS NOT NULL").withColumn("day", utc_day("ts"))
+    days_path = f"{new_run_dir(spark, 'feed_by_day')}/feed"
+    feed_records(feed, DAY_ORDER).where(is_valid_key("did")).write.partitionBy("day").parquet(days_path)
+    stored = BucketTable(spark, store_root or new_run_dir(spark, "device_tags"), DEVICE_KEY)
+    fold = device_fold("upsert", [("day", "date"), ("seq", dict(feed.dtypes)["seq"])])
+    start_table(stored, fold, read_table(spark, data_dir, "device_tags"))
+    days = feed.select("day").distinct().orderBy("day").collect()
+    records = spark.read.schema(f"did STRING, os INT, tag ARRAY<STRING>, seq {dict(feed.dtypes)['seq']}, day DATE").parquet(days_path)
+    for (day,) in days:
+        fold_rows(stored, fold, records.where(F.col("day") == F.lit(day)), f"day-{day}")
+    return stored.read()
+
+
+def load_into_buckets(
+    stored: BucketTable, records: DataFrame, operation: str = "upsert", order_by: Sequence[str] = SEQ_ORDER
+) -> DataFrame:
+    """Merge typed feed records (bad keys included) into a table stored by key bucket.
+
+    Only the buckets that valid keys fall into are read, merged and written again; the new
+    version shares the files of all others with the one before, which stays readable. Rows
+    read and rejected are reported in `_reports/<version>` beside the versions. As in every
+    load, a later load replaces what earlier ones wrote, whatever their order columns say.
     """
-    root = store_root or new_run_dir(spark, "device_tags")
-    store = SnapshotStore(spark, root, key=list(DEVICE_KEY), buckets=bucket_count(spark))
-    seq_type = dict((f.name, f.dataType.simpleString()) for f in read_table(spark, data_dir, "tag_feed").schema.fields)
-    fold = _upsert_fold(read_table(spark, data_dir, "device_tags"), [("day", "date"), ("seq", seq_type["seq"])], DAY_ORDER)
-    stamps = read_table(spark, data_dir, "tag_feed").select("ts").where(F.col("ts").isNotNull())
-    days = [r["d"] for r in stamps.select(utc_day("ts").alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        label = day_label(d)
-        if is_committed(store, label):
-            continue
-        # UTC instants as literals, so the range reaches the scan in any session time zone.
-        midnight = datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc)
-        start, end = F.lit(midnight), F.lit(midnight + datetime.timedelta(days=1))
-        rows = read_table(spark, data_dir, "tag_feed").select("did", "tags", "os", "seq", "ts")
-        rows = rows.where((F.col("ts") >= start) & (F.col("ts") < end)).withColumn("day", F.lit(d))
-        records = feed_records(rows, DAY_ORDER).where(is_valid_key("did"))
-        commit_increment(spark, store, fold, label, fold.reduce(records), compact_every)
-    state = current_state(spark, store, fold)
-    return materialize(state, DEVICE_KEY, REPLACE, (DEVICE_SET,), DEVICE_VALUES, ("did", "tag", "os"))
+    check_operation(operation)
+    valid = records.where(is_valid_key("did"))
+    touched, n_read = stored.touched(valid), records.count()
+
+    def merge(before: DataFrame) -> DataFrame:
+        return merge_feed(before.select("did", "tag", "os"), valid, operation, order_by)
+
+    version = stored.change(touched, merge)
+    report = {"operation": operation.lower(), "rows_read": n_read, "rows_rejected": n_read - sum(touched.values())}
+    _write_report(stored.spark, f"{stored.root}/_reports/{version.number:09d}", report)
+    return stored.read(version)
+
+
+def load_feed_upsert_incremental(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Upsert a small late feed, rewriting only the key buckets of the device table that it touches."""
+    stored = BucketTable(spark, new_run_dir(spark, "device_tags"), DEVICE_KEY, buckets)
+    stored.write(read_table(spark, data_dir, "device_tags"))
+    feed = read_input(spark, data_dir, "tag_feed_delta", ["did", "tags", "os", *SEQ_ORDER])
+    return load_into_buckets(stored, feed_records(feed, SEQ_ORDER))
 
 
 def export_to_keyed_store(

@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d{6,})(?:-(.+))?$")
 SUCCESS_MARKER = "_SUCCESS"
 LAYOUT_FILE = "_layout.json"
-# Labels of versions that are only whole together (a base and the deltas after it).
-MERGE_ON_READ_LABELS = ("base-", "delta-")
 
 
 class _Fs:
@@ -51,18 +49,27 @@ class _Fs:
         finally:
             stream.close()
 
-    def write_text(self, p: str, text: str) -> None:
-        out = self.fs.create(self.path(p), False)
+    def write_text(self, p: str, text: str, at_once: bool = False) -> None:
+        """Write a new text file; with `at_once` it appears under its name only when it is whole."""
+        target = f"{p}.part" if at_once else p
+        out = self.fs.create(self.path(target), at_once)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if at_once and not self.fs.rename(self.path(target), self.path(p)):
+            raise FileExistsError(p)
 
     def children(self) -> list[str]:
         if not self.fs.exists(self.root):
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.root) if s.isDirectory()]
 
+    def files(self) -> list[str]:
+        if not self.fs.exists(self.root):
+            return []
+        return [s.getPath().getName() for s in self.fs.listStatus(self.root) if s.isFile()]
+
 
 class SnapshotStore:
     """The snapshots of one table under `root`; bucketed by `key` when `buckets` is given."""
@@ -103,26 +110,10 @@ class SnapshotStore:
                 return f"{self.root}/{name}"
         return None
 
-    def complete_since(self, is_start) -> list[tuple[int, str, str | None]]:
-        """Complete snapshots from the newest one whose label satisfies `is_start` on.
-
-        Markers are checked from the newest version down and the walk stops at that
-        snapshot, so the cost follows the versions written since, not the history.
-        """
-        out = []
-        for version in reversed(self._versions()):
-            if self.is_complete(version[1]):
-                out.append(version)
-                if version[2] is not None and is_start(version[2]):
-                    break
-        return list(reversed(out))
-
     def read(self) -> DataFrame:
         path = self.latest_path()
         if path is None:
             raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        if any(path.rsplit("/", 1)[-1].split("-", 1)[-1].startswith(p) for p in MERGE_ON_READ_LABELS):
-            raise ValueError(f"{self.root} holds a stream's versions; read it with the stream that keeps it")
         return read_snapshot(self.spark, path)
 
     def write(self, df: DataFrame, label: str | None = None, sort_by: list[str] | None = None) -> str:

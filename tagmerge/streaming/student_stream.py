@@ -1,27 +1,20 @@
 """Apply a change log that arrives as a stream, out of order, to the student table.
 
-Each micro-batch is reduced to, per key, the last row delete, the last write and each
-column's last change with its `seq`, and committed as a delta of the table. Folding
-takes the greater of each, so a late change with a smaller `seq` lands exactly where
-it would have in one batch, and a repeated change changes nothing.
+A stored row keeps when it was last deleted and written and when each cell last changed, so a
+late change with a smaller `seq` lands exactly where it would have in one batch, and a
+repeated change changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagmerge.operators.changes import (
-    change_problems,
-    change_state,
-    combine_changes,
-    materialize_changes,
-    merge_change_increments,
-    reduce_changes,
-    valid_changes,
-)
+from tagmerge.operators.changes import change_problems, valid_changes
+from tagmerge.operators.folds import change_fold
 from tagmerge.plans.device_loads import quarantine
 from tagmerge.plans.tables import STUDENT_COLUMNS, STUDENT_KEY
-from tagmerge.streaming.micro_batches import COMPACT_EVERY, Fold, batch_label, fold_stream
+from tagmerge.sources.bucket_table import BucketTable
+from tagmerge.streaming.micro_batches import fold_stream
 
 
 def stream_changes(
@@ -33,33 +26,27 @@ def stream_changes(
     columns: tuple[str, ...] = STUDENT_COLUMNS,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Fold change-log Parquet files arriving under `source_path` into `table`.
+    """Fold change-log Parquet files arriving under `source_path` into the table at `store_root`.
 
-    Invalid changes of each batch go to a quarantine snapshot labelled with the batch
-    id. Returns the table after the last batch.
+    A new table starts as `table`, whose columns and types it keeps. Invalid changes of each
+    batch go to a quarantine snapshot labelled with the batch. Returns the table after the last batch.
     """
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
-    seq_type = dict((f.name, f.dataType.simpleString()) for f in schema.fields)["seq"]
 
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
+    def set_aside(batch: DataFrame, label: str) -> None:
         bad = change_problems(batch, key, columns).select("seq", key, "op", "reason")
-        quarantine(spark, bad, f"{store_root}/_quarantine", label=batch_label(batch_id))
-
-    fold = Fold(
-        initial=lambda: change_state(table, key, columns, seq_type),
-        reduce=lambda batch: reduce_changes(valid_changes(batch, key, columns), key, columns),
-        merge=lambda incs: merge_change_increments(incs, key, columns),
-        combine=lambda state, inc: combine_changes(state, inc, key, columns),
-    )
-    state = fold_stream(
-        spark, stream, store_root, fold, key=[key], trigger=trigger, on_batch=set_aside, compact_every=compact_every
+        quarantine(spark, bad, f"{store_root}/_quarantine", label)
+
+    return fold_stream(
+        reader.parquet(source_path),
+        BucketTable(spark, store_root, [key]),
+        change_fold(key, columns, dict(table.dtypes), schema["seq"].dataType.simpleString()),
+        table,
+        trigger=trigger,
+        on_batch=set_aside,
+        valid=lambda batch: valid_changes(batch, key, columns),
     )
-    types = dict((f.name, f.dataType) for f in table.schema.fields)
-    out = materialize_changes(state, key, columns)
-    return out.select(*[out[c].cast(types[c]).alias(c) for c in table.columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import json
 import os
 
@@ -10,8 +11,10 @@ import pytest
 
 from tagmerge.__main__ import main
 from tagmerge.jobs import JOBS, expected_sql
-from tagmerge.plans.device_loads import export_to_keyed_store, load_feed, load_feed_upsert, replay_daily_loads
+from tagmerge.plans.device_loads import export_to_keyed_store, load_feed, load_feed_upsert, load_into_buckets, replay_daily_loads
 from tagmerge.plans.tables import DEVICE_SCHEMA
+from tagmerge.sources.bucket_table import BucketTable
+from tagmerge.sources.feed import feed_records
 from tagmerge.sources.snapshots import SnapshotStore
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -43,15 +46,42 @@ def test_replay_resumes_after_last_finished_day(spark, scratch):
     _tables(spark, early, [r for r in ROWS if r[4] is None or r[4].day == 1])
     store = f"{scratch}/store"
     replay_daily_loads(spark, early, store)
-    assert [lab for _, _, lab in SnapshotStore(spark, store).complete()] == ["delta-day-2026-12-01"]
+    stored = BucketTable(spark, store, ["did"])
+    assert [label for _, label in stored.labels()] == ["start", "day-2026-12-01"]
     full = f"{scratch}/full"
     _tables(spark, full, ROWS)
-    out = replay_daily_loads(spark, full, store, compact_every=3)
-    labels = [lab for _, _, lab in SnapshotStore(spark, store).complete()]
-    assert labels == ["delta-day-2026-12-01", "delta-day-2026-12-02", "base-day-2026-12-03"]
+    out = replay_daily_loads(spark, full, store)
+    labels = ["start", "day-2026-12-01", "day-2026-12-02", "day-2026-12-03"]
+    assert [label for _, label in stored.labels()] == labels
     assert sorted(map(tuple, out.collect())) == [("k1", ["b"], 2), ("k2", ["y"], 4), ("k9", ["keep"], 9)]
+    # Every day's table stays readable.
+    assert sorted(map(tuple, stored.read(stored.find(labels[1])).collect())) == [("k1", ["a"], 1), ("k9", ["keep"], 9)]
     replay_daily_loads(spark, full, store)
-    assert len(SnapshotStore(spark, store).complete()) == 3
+    assert len(stored.labels()) == 4
+
+
+def test_incremental_load_rewrites_only_touched_buckets(spark, scratch):
+    table = spark.createDataFrame([(f"k{i}", ["old"], i) for i in range(100)], DEVICE_SCHEMA)
+    stored = BucketTable(spark, f"{scratch}/table", ["did"], buckets=16)
+    stored.write(table)
+    feed = spark.createDataFrame([("k5", "b,a", 1, 2), ("k5", "c", 2, 1), ("", "x", 1, 1), (None, "x", 1, 1)], FEED.split(", ts")[0])
+    before = stored.newest()
+    files = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/table/version=*/*/*.parquet")}
+    out = load_into_buckets(stored, feed_records(feed, ("seq",)))
+    after = stored.newest()
+    assert len([b for b in after.held if after.held[b] != before.held.get(b)]) == 1
+    assert all(os.path.getmtime(p) == t for p, t in files.items())
+    expected = {f"k{i}": (["old"], i) for i in range(100)} | {"k5": (["a", "b"], 1)}
+    assert {r.did: (r.tag, r.os) for r in out.collect()} == expected
+    assert stored.read(before).where("did = 'k5'").first().tag == ["old"]
+    with open(f"{scratch}/table/_reports/{after.number:09d}/_load_report.json", encoding="utf-8") as f:
+        assert json.load(f) == {"operation": "upsert", "rows_read": 4, "rows_rejected": 2}
+    # A version that was begun and never finished is not read, and its number is not used again.
+    os.makedirs(f"{scratch}/table/version=9/bucket=3")
+    assert stored.newest() == after and load_into_buckets(stored, feed_records(feed, ("seq",))).count() == 100
+    assert stored.newest().number == 10
+    # Rows without any valid key change nothing.
+    assert load_into_buckets(stored, feed_records(feed.where("did = ''"), ("seq",))).count() == 100
 
 
 def test_operation_is_checked_before_reading(spark, scratch):
@@ -94,6 +124,12 @@ def test_command_line_load_and_lookup(spark, scratch):
     assert got == [("today", 1, "AB-CD", True, None), ("today", 2, "abcd", False, None)]
     with pytest.raises(ValueError):
         main(["load", "--table", table, "--feed", feed, "--operation", "merge"])
+    # An incremental load goes on from the snapshots and keeps the table in key buckets.
+    main(["load", "--table", table, "--feed", feed, "--incremental"])
+    main(["load", "--table", table, "--feed", feed, "--operation", "remove"])
+    main(["lookup", "--table", table, "--ids", ids, "--out", f"{out}2"])
+    assert len(BucketTable(spark, table, ["did"]).labels()) == 3
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{out}2").collect()) == got
 
 
 def test_days_are_utc_in_any_session_time_zone(spark):
@@ -113,8 +149,7 @@ def test_command_line_stream_then_lookup(spark, scratch):
         spark.createDataFrame(rows, "did string, tags string, os bigint, seq bigint").write.parquet(f"{source}/f{i}")
     versions, table = f"{scratch}/versions", f"{scratch}/table"
     main(["stream", "--table", versions, "--source", f"{source}/*", "--files-per-batch", "1", "--out", table])
-    with pytest.raises(ValueError):
-        SnapshotStore(spark, versions).read()
+    assert [tuple(r) for r in BucketTable(spark, versions, ["did"]).read().collect()] == [("AB-CD", ["x", "y"], 2)]
     assert [tuple(r) for r in SnapshotStore(spark, table).read().collect()] == [("AB-CD", ["x", "y"], 2)]
 
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 
+import pytest
+
 from tagmerge.functions import is_valid_key
 from tagmerge.operators.changes import apply_changes
 from tagmerge.operators.lookup import bulk_lookup
-from tagmerge.plans.device_loads import merge_feed
+from tagmerge.plans.device_loads import device_fold, merge_feed
+from tagmerge.plans.list_coverage import list_coverage
 from tagmerge.plans.tables import DEVICE_SCHEMA
+from tagmerge.sources.bucket_table import BucketTable
 from tagmerge.sources.feed import feed_records
-from tagmerge.sources.snapshots import SnapshotStore
-from tagmerge.streaming.device_stream import stream_feed_merge
+from tagmerge.streaming.device_stream import stream_daily_feed, stream_feed_merge
 from tagmerge.streaming.lookup_stream import stream_lookups
+from tagmerge.streaming.micro_batches import fold_stream
 from tagmerge.streaming.student_stream import stream_changes
 
 FEED_SCHEMA = "did string, tags string, os bigint, seq bigint"
@@ -55,18 +60,62 @@ def test_stream_equals_one_shot_and_resumes(spark, scratch):
         # A rerun with nothing new changes nothing.
         again = stream_feed_merge(spark, source, _table(spark), store, operation, max_files_per_trigger=1)
         assert _as_dict(again) == _as_dict(final)
-        labels = [label for _, _, label in SnapshotStore(spark, store).complete()]
-        assert len(labels) == len(set(labels)) == 3
-
-
-def test_compaction_keeps_the_result(spark, scratch):
-    source, store = f"{scratch}/compact/feed", f"{scratch}/compact/table"
-    for b in BATCHES:
-        _write_batch(spark, b, source)
-    out = stream_feed_merge(spark, source, _table(spark), store, "append", max_files_per_trigger=1, compact_every=2)
-    assert _as_dict(out) == _one_shot(spark, "append")
-    labels = [label for _, _, label in SnapshotStore(spark, store).complete()]
-    assert [label.split("-")[0] for label in labels] == ["delta", "base", "delta"]
+        labels = [label for _, label in BucketTable(spark, store, ["did"]).labels()]
+        assert len(labels) == len(set(labels)) == 4  # the table it started from, then one a batch
+
+
+def test_every_batch_leaves_a_whole_readable_table(spark, scratch):
+    source, store = f"{scratch}/feed", f"{scratch}/table"
+    records = []
+    for n, batch in enumerate(BATCHES):
+        _write_batch(spark, batch, source)
+        # Only the first run has a table to start from; later ones go on from the stored table.
+        stream_feed_merge(spark, source, _table(spark) if n == 0 else None, store, "append")
+        records += batch
+        seen = feed_records(spark.createDataFrame(records, FEED_SCHEMA), ("seq",)).where(is_valid_key("did"))
+        stored = BucketTable(spark, store, ["did"])
+        assert _as_dict(stored.read()) == _as_dict(merge_feed(_table(spark), seen, "append"))
+    assert _as_dict(stored.read(stored.version(*stored.labels()[0]))) == _as_dict(_table(spark))
+    with pytest.raises(FileNotFoundError):
+        stream_feed_merge(spark, source, None, f"{scratch}/other", "append")
+
+
+def test_a_lost_checkpoint_loses_no_rows(spark, scratch):
+    source, store = f"{scratch}/feed", f"{scratch}/table"
+    _write_batch(spark, BATCHES[0], source)
+    fold = device_fold("append", [("seq", "bigint")])
+    stored = BucketTable(spark, store, ["did"])
+
+    def run(checkpoint):
+        stream = feed_records(spark.readStream.schema(FEED_SCHEMA).parquet(source), ("seq",)).where(is_valid_key("did"))
+        return fold_stream(stream, stored, fold, _table(spark), checkpoint=f"{scratch}/{checkpoint}")
+
+    run("first")
+    for batch in BATCHES[1:]:
+        _write_batch(spark, batch, source)
+    assert _as_dict(run("second")) == _one_shot(spark, "append")
+
+
+def test_daily_stream_and_coverage_of_lists(spark, scratch):
+    day = lambda d, hour=0: datetime.datetime(2026, 12, d, hour)
+    feed, schema = f"{scratch}/feed", "did string, tags string, os bigint, seq bigint, ts timestamp"
+    lines = spark.createDataFrame(
+        [("a", 1, "key1"), ("a", 2, "KEY1"), ("a", 3, "ab-c"), ("a", 4, "k"), ("b", 1, "none"), ("c", 1, "x")],
+        "list_name string, line_no int, line string",
+    )
+    table = spark.createDataFrame([("key1", ["old"], 0)], DEVICE_SCHEMA)
+    # Two days in one file, then a later day with a smaller seq and rows without day or key.
+    first = [("key1", "x,y", 1, 9, day(1)), ("AB-C", "z", 1, 1, day(2)), ("key1", "w", 1, 1, day(2, 5)), ("q", "q", 1, 1, None)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(feed)
+    stored = stream_daily_feed(spark, feed, table, f"{scratch}/table")
+    spark.createDataFrame([("key1", None, 1, 0, day(3)), ("", "q", 1, 1, day(4))], schema).write.mode("append").parquet(feed)
+    stream_daily_feed(spark, feed, None, f"{scratch}/table")
+    got = sorted((r.list_name, r.day.day, r.n_kept, r.n_found, r.n_tags) for r in list_coverage(stored, lines).collect())
+    assert got == [
+        ("a", 1, 3, 2, 4), ("a", 2, 3, 3, 3), ("a", 3, 3, 3, 1), ("a", 4, 3, 3, 1),
+        *[(name, d, kept, 0, 0) for name, kept in (("b", 1), ("c", 0)) for d in (1, 2, 3, 4)],
+    ]
+    assert list_coverage(BucketTable(spark, f"{scratch}/none", ["did"]), lines).count() == 0
 
 
 def test_late_rows_never_replace_newer_ones(spark, scratch):
