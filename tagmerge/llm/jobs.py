@@ -11,7 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmerge.llm import byte_pairs, language, near_duplicates, packing, page_text, passages, quality, quality_rules, toxicity, vector_search
+from tagmerge.llm import byte_pairs, language, near_duplicates, packing, page_text, passages, quality, quality_rules, toxicity, vector_search, whitening
+from tagmerge.llm.vectors import fixed_point
 from tagmerge.llm.words import crc_remainder
 
 #: The result of `nearest_vectors`, stated in SQL over the same table.
@@ -80,6 +81,27 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.search(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened components of every embedding, one row each.
+
+    `deviation` is null where it does not fit a long, which takes some 30 million vectors.
+    """
+    vectors = fixed_point(_table(spark, folder, "embeddings").select("vec_id", "embedding"), 64, 1_000_000)
+    model = whitening.fit(vectors)
+    rows = whitening.transform(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    n, error, shares = (model.n, model.identity_error, (model.variances / model.total).tolist()) if model else (0, 0.0, [])
+    explained = F.element_at(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("place") + 1)
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        explained.alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
