@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmerge.llm import byte_pairs, language, near_duplicates, packing, page_text, passages, quality, quality_rules, toxicity, vector_search, whitening
+from tagmerge.llm import byte_pairs, language, licence_scan, near_duplicates, packing, page_text, passages, quality, quality_rules, toxicity, vector_search, whitening
 from tagmerge.llm.vectors import fixed_point
 from tagmerge.llm.words import crc_remainder
 
@@ -102,6 +102,12 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements in every document."""
+    found = licence_scan.scan(_table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
