@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
     lookup = sub.add_parser("lookup", help="look up every line of id-list files in a device table")
     lookup.add_argument("--table", required=True, help="folder of the table's snapshots")
     lookup.add_argument("--ids", required=True, help="folder or file of id lists, one id per line")
-    lookup.add_argument("--windows-line-ends", action="store_true", help="lines end with \\r\\n")
+    lookup.add_argument("--any-line-end", action="store_true", help="lines may end with \\r\\n or \\r as well as \\n")
     lookup.add_argument("--out", help="write the answers here as Parquet instead of showing them")
     lookup.add_argument("--show", type=int, default=20)
 
@@ -114,7 +114,7 @@ def main(argv: list[str] | None = None) -> None:
         _emit(result, None, args.show)
     elif args.command == "lookup":
         table = _stored(spark, args.table).read()
-        _emit(bulk_lookup_in_buckets(read_id_lists(spark, args.ids, args.windows_line_ends), table), args.out, args.show)
+        _emit(bulk_lookup_in_buckets(read_id_lists(spark, args.ids, any_line_end=args.any_line_end), table), args.out, args.show)
     else:
         _emit(JOBS[args.name](spark, args.data_dir), args.out, args.show)
 

@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagmerge.plans import device_loads, device_reports, feed_reports, songs, students
+from tagmerge.plans import audiences, device_keys, device_loads, device_reports, device_requests, feed_reports, songs, students
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,6 +43,11 @@ JOBS: dict[str, Job] = {
     "snapshot_diff": device_loads.snapshot_diff,
     "replay_daily_loads": device_loads.replay_daily_loads,
     "export_to_keyed_store": device_loads.export_to_keyed_store,
+    "erase_listed_devices": device_keys.erase_listed_devices,
+    "unify_device_keys": device_keys.unify_device_keys,
+    "profile_id_lists": audiences.profile_id_lists,
+    "tag_overlap": audiences.tag_overlap,
+    "answer_access_requests": device_requests.answer_access_requests,
     "save_snapshot": device_reports.save_snapshot,
     "point_lookup": device_reports.point_lookup,
     "select_devices_by_os": device_reports.select_devices_by_os,

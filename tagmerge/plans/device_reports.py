@@ -109,6 +109,19 @@ def lookup_id_files(spark: SparkSession, ids_path: str, table: DataFrame) -> Dat
     return bulk_lookup(read_id_lists(spark, ids_path), table)
 
 
+def lookup_list_files(spark: SparkSession, ids_path: str, table: DataFrame, out_path: str) -> DataFrame:
+    """Look up uploaded id-list files, whatever their line ends, and write one answer per file.
+
+    The answer to a list is the folder `list_name=<name>` under `out_path`. Its files, in the order
+    of their names, hold the answers in the order of the lines; only a long list has several.
+    """
+    answers = bulk_lookup(read_id_lists(spark, ids_path, any_line_end=True), table)
+    ordered = answers.repartitionByRange("list_name", "line_no").sortWithinPartitions("list_name", "line_no")
+    ordered.write.partitionBy("list_name").parquet(out_path)
+    written = spark.read.schema(answers.schema).parquet(out_path).select(*answers.columns)
+    return written.orderBy("list_name", "line_no")
+
+
 def bulk_lookup_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the tag feed to the device table, then look up every listed id in the new snapshot."""
     table = read_table(spark, data_dir, "device_tags")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tagmerge.plans.device_reports import lookup_list_files
 from tagmerge.sources.feed import classify_feed_lines, feed_problems, invalid_lines, read_json_feed
 from tagmerge.sources.id_lists import read_id_lists
 from tagmerge.sources.snapshots import SnapshotStore, save_snapshot, scan_table
@@ -147,3 +152,43 @@ def test_id_lists_with_windows_line_ends(spark, scratch):
     _write(f"{scratch}/ids/a.csv", "abcd\r\nx\ry\r\n")
     assert {r["line"] for r in read_id_lists(spark, f"{scratch}/ids").collect()} == {"abcd\r", "x\ry\r"}
     assert {r["line"] for r in read_id_lists(spark, f"{scratch}/ids", windows_line_ends=True).collect()} == {"abcd", "x\ry"}
+
+
+def test_all_line_ends_across_file_splits(spark, scratch):
+    rng = random.Random(4)
+    for name, mark in (("a", ""), ("b", "﻿")):
+        lines = [f"{name}{i}" + "x" * rng.randint(0, 40) if i % 7 else "" for i in range(3000)]
+        _write(f"{scratch}/ids/{name}.csv", mark + "".join(line + rng.choice(["\r\n", "\n", "\r"]) for line in lines[:-1]) + lines[-1])
+        text = open(f"{scratch}/ids/{name}.csv", encoding="utf-8", newline="").read()
+        expected = re.split("\r\n|\r|\n", text)
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        try:
+            rows = read_id_lists(spark, f"{scratch}/ids/{name}.csv", any_line_end=True).orderBy("line_no").collect()
+            assert [r.line for r in rows] == expected and [r.line_no for r in rows] == list(range(1, len(expected) + 1))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_are_numbered_without_being_shuffled(spark, scratch):
+    _write(f"{scratch}/ids/a.csv", "some-device-id\n" * 20_000)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")  # a third of the file
+    try:
+        lines = read_id_lists(spark, f"{scratch}/ids")
+        assert lines.count() == 20_000
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_each_list_file_is_answered_in_the_order_of_its_lines(spark, scratch):
+    for name, n in (("long", 4000), ("short", 3)):
+        _write(f"{scratch}/ids/{name}.csv", "".join(f"key{i * 7919 % n}\r\n" for i in range(n)))
+    table = spark.createDataFrame([("key1", ["t"], 1)], "did string, tag array<string>, os int")
+    out = lookup_list_files(spark, f"{scratch}/ids", table, f"{scratch}/answers").collect()
+    assert [(r.list_name, r.line_no) for r in out] == [("long", i + 1) for i in range(4000)] + [("short", i + 1) for i in range(3)]
+    for name, n in (("long", 4000), ("short", 3)):
+        files = sorted(glob.glob(f"{scratch}/answers/list_name={name}/*.parquet"))
+        assert [v for f in files for v in pq.ParquetFile(f).read()["line_no"].to_pylist()] == list(range(1, n + 1))
