@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagmerge.plans import audiences, device_keys, device_loads, device_reports, device_requests, feed_reports, songs, students
+from tagmerge.plans import audiences, device_keys, device_loads, device_reports, device_requests, feed_history, feed_reports, songs, students
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -48,6 +48,11 @@ JOBS: dict[str, Job] = {
     "profile_id_lists": audiences.profile_id_lists,
     "tag_overlap": audiences.tag_overlap,
     "answer_access_requests": device_requests.answer_access_requests,
+    "channel_contribution": feed_history.channel_contribution,
+    "device_tag_history": feed_history.device_tag_history,
+    "expire_stale_tags": feed_history.expire_stale_tags,
+    "lookalike_devices": audiences.lookalike_devices,
+    "refresh_playlists": songs.refresh_playlists,
     "save_snapshot": device_reports.save_snapshot,
     "point_lookup": device_reports.point_lookup,
     "select_devices_by_os": device_reports.select_devices_by_os,

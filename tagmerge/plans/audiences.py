@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagmerge.operators.lookup import lookup_keys
@@ -108,3 +108,26 @@ def count_audiences(index: DataFrame, audiences: dict[str, Holds]) -> DataFrame:
     names = index.sparkSession.createDataFrame([(a,) for a in audiences], "audience STRING")
     found = names.join(counted.groupBy("audience").agg(F.sum("n").alias("n")), "audience", "left")
     return found.select("audience", F.coalesce("n", F.lit(0)).alias("n_devices"))
+
+
+def lookalike_devices(spark: SparkSession, data_dir: str, most: int = 1000) -> DataFrame:
+    """The stored devices whose tags are most like those of each id list, without the list's own.
+
+    A tag that a of a list's L devices and b of all N devices hold weighs a * N - b * L, and a
+    device scores the sum of its tags' weights. That is N times its sum of a less L times its sum
+    of b, so only tags that a list has are joined with it. Equal tag sets are scored once.
+    """
+    table = read_table(spark, data_dir, "device_tags").select("did", F.sort_array(_tags()).alias("tag"))
+    keys = lookup_keys(read_table(spark, data_dir, "lookup_lines")).select("list_name", "did").distinct()
+    own = keys.join(table, "did")
+    sizes = own.groupBy("list_name").agg(F.count("*").alias("size"))
+    held = own.select("list_name", F.explode("tag").alias("one")).groupBy("list_name", "one").agg(F.count("*").alias("n_list"))
+    everywhere = table.select(F.explode("tag").alias("one")).groupBy("one").agg(F.count("*").alias("n_all"))
+    sets = table.select("tag").distinct().select("tag", F.explode("tag").alias("one"))
+    common = sets.join(everywhere, "one").groupBy("tag").agg(F.sum("n_all").alias("n_all"))
+    shared = sets.join(held, "one").groupBy("list_name", "tag").agg(F.sum("n_list").alias("n_list"))
+    score = F.col("n_list") * F.lit(table.count()) - F.col("n_all") * F.col("size")
+    scored = shared.join(common, "tag").join(sizes, "list_name").select("list_name", "tag", score.alias("score")).where("score > 0")
+    found = table.join(scored, "tag").join(keys, ["list_name", "did"], "left_anti")
+    order = Window.partitionBy("list_name").orderBy(F.desc("score"), "did")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("list_name", "rank", "did", "score")

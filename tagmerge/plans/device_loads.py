@@ -53,7 +53,7 @@ def _counted(records: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return observed.where(is_valid_key("did")), obs
 
 
-def _write_report(spark: SparkSession, snapshot: str, report: dict) -> None:
+def write_report(spark: SparkSession, snapshot: str, report: dict) -> None:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{snapshot}/_load_report.json")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -78,7 +78,7 @@ def load_records(
     path = store.write(merged)
     report = dict(obs.get)
     report["operation"] = operation.lower()
-    _write_report(spark, path, report)
+    write_report(spark, path, report)
     return read_snapshot(spark, path)
 
 
@@ -284,7 +284,7 @@ def load_into_buckets(
 
     version = stored.change(touched, merge)
     report = {"operation": operation.lower(), "rows_read": n_read, "rows_rejected": n_read - sum(touched.values())}
-    _write_report(stored.spark, f"{stored.root}/_reports/{version.number:09d}", report)
+    write_report(stored.spark, f"{stored.root}/_reports/{version.number:09d}", report)
     return stored.read(version)
 
 

@@ -38,6 +38,26 @@ def upsert_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_rows(None, complete, PLAYLIST_KEY, "upsert", (), ("song_id",))
 
 
+def refresh_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playlists whose entries take title, album and artist from the song table.
+
+    Each comes from the song's latest record, as in `create_song_table`; where that has NULL, the
+    entry keeps its own. Entries that become equal are one. Entries whose song is not in the
+    song table stay as they are and are written to a report beside the result.
+    """
+    names = PLAYLIST_KEY[1:]
+    records = read_table(spark, data_dir, "song_rows").select("id", *names, "ts")
+    songs = merge_rows(None, records, SONG_KEY, "upsert", (), names, ("ts",))
+    songs = songs.select(F.col("id").alias("song_id"), F.lit(True).alias("_known"), *[F.col(c).alias(f"_{c}") for c in names])
+    entries = upsert_playlists(spark, data_dir).join(songs, "song_id", "left")
+    root = new_run_dir(spark, "playlists")
+    missing = entries.where("song_id IS NOT NULL AND _known IS NULL").select(*PLAYLIST_KEY, "song_id")
+    SnapshotStore(spark, f"{root}/_missing_songs").write(missing)
+    refreshed = entries.select("id", *[F.coalesce(f"_{c}", c).alias(c) for c in names], "song_id")
+    merged = merge_rows(None, refreshed, PLAYLIST_KEY, "upsert", (), ("song_id",))
+    return read_snapshot(spark, SnapshotStore(spark, root).write(merged, sort_by=list(PLAYLIST_KEY)))
+
+
 def save_word_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnamed (word, count) tuples bound by position into a keyed word table, saved as a snapshot.
 

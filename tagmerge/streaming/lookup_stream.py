@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagmerge.operators.lookup import bulk_lookup
+from tagmerge.sources.snapshots import SnapshotStore
+from tagmerge.workspace import bucket_count
 
 
 def stream_lookups(
@@ -23,8 +25,12 @@ def stream_lookups(
 ) -> DataFrame:
     """Look up each line of the id-list rows (`list_name, line_no, line`) arriving as Parquet files.
 
-    Returns the output table read back once the available input is answered.
+    The table is first stored in key buckets beside the output, so that a micro-batch shuffles
+    its own lines only, not the table. Returns the output table read back once the available
+    input is answered.
     """
+    stored = SnapshotStore(spark, f"{output_path}_table", key=["did"], buckets=bucket_count(spark))
+    table = stored.read_after_write(table.select("did", "tag"))
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
