@@ -9,6 +9,7 @@ and its number among the pieces of that length, so that no task ever holds all d
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter
@@ -19,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,37 +32,111 @@ from tagmerge.workspace import new_run_dir
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
-#: Words whose tokens a task remembers, at most; it then starts afresh.
-REMEMBERED = 150_000
+#: Words, and pieces of words, whose tokens a task remembers before it starts afresh.
+REMEMBERED = 500_000
+
+
+#: Words of visible ASCII and Latin letters, which no normalisation but lower case changes.
+_LATIN = regex.compile("[!-~\u00a1-\u024f]+")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The character that byte-level vocabularies write for each byte: itself if it is visible
+    in Latin-1, else the next one from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return dict(zip(visible + hidden, visible + [0x100 + n for n in range(len(hidden))], strict=True))
 
 
 @dataclass
 class WordTokenizer:
     """A tokenizer that treats words alike wherever they stand between spaces.
 
-    It is held as its file's text, so that every Python worker builds its own.
+    It is held as its file's text, so that every Python worker builds its own. A worker
+    remembers the tokens of words and, where the tokenizer is of a kind that allows it, of the
+    pieces that Latin words are split into. Only new pieces go through the library's BPE model,
+    thousands in one call.
     """
 
     definition: str
     remembered: dict[str, bytes] = field(default_factory=dict)
+    pieces: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.tokenizer.encode_special_tokens = True
+        self.pattern, parts = None, json.loads(self.definition)
+        suffix = parts["model"].get("end_of_word_suffix")
+        if suffix and parts["normalizer"] == _NORMALIZER and (pattern := _split_pattern(parts["pre_tokenizer"])):
+            self.pattern = regex.compile(f"{pattern}| ")
+            self.model = Tokenizer(self.tokenizer.model)
+            vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+            self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # tokens that end a piece
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self.letters = _byte_letters()
 
     def __reduce__(self):
         return _tokenizer, (self.definition,)
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.remembered) > REMEMBERED:
-            self.remembered.clear()
+        for held in (self.remembered, self.pieces):
+            if len(held) > REMEMBERED:
+                held.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split) - self.remembered.keys())
+        known = self.remembered
+        new = [w for w in set().union(*split) if w not in known]
+        if self.pattern:
+            self._encode_latin(new if _LATIN.fullmatch("".join(new)) and "" not in new else [w for w in new if _LATIN.fullmatch(w)])
+            new = [w for w in new if w not in known]
         ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.remembered.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, ids, strict=True))
-        return [b"".join(map(self.remembered.__getitem__, words)) for words in split]
+        known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, ids, strict=True))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def _encode_latin(self, words: list[str]) -> None:
+        lowered = " ".join(words).lower().split(" ") if words else []
+        # A word of letters alone is one piece; the others are split by the tokenizer's pattern.
+        whole = {w: l for w, l in zip(words, lowered, strict=True) if l.isalpha()}
+        mixed = [(w, l) for w, l in zip(words, lowered, strict=True) if w not in whole]
+        found = self.pattern.findall(" ".join(l for _, l in mixed))
+        self._encode_pieces({*whole.values(), *found} - {" "})
+        held = self.pieces
+        self.remembered.update(zip(whole, map(held.__getitem__, whole.values()), strict=True))
+        own, ends = [], iter(mixed)
+        for piece in [*found, " "] if mixed else ():
+            if piece == " ":
+                self.remembered[next(ends)[0]] = b"".join(own)
+                own = []
+            else:
+                own.append(held[piece])
+
+    def _encode_pieces(self, pieces: set[str]) -> None:
+        new = [p for p in pieces if p not in self.pieces]
+        if new:
+            spelled = [p if p.isascii() else p.encode().decode("latin-1").translate(self.letters) for p in new]
+            encoded = self.model.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded[0].ids, dtype="<u4")
+            data, ends = ids.tobytes(), (np.flatnonzero(self.last[ids]) + 1) * 4
+            begins = [0, *ends.tolist()]
+            self.pieces.update((p, data[b:e]) for p, b, e in zip(new, begins, begins[1:], strict=False))
+
+
+#: The normalisation that leaves Latin words as they are, but for their case.
+_NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+
+
+def _split_pattern(pre_tokenizer: dict) -> str | None:
+    """The pattern of the pieces that a tokenizer splits texts into before it turns to bytes."""
+    steps = pre_tokenizer.get("pretokenizers", [])
+    if [s["type"] for s in steps] != ["Split", "ByteLevel"]:
+        return None
+    split, letters = steps
+    plain = split["behavior"] == "Removed" and split["invert"] and not letters["add_prefix_space"] and not letters["use_regex"]
+    return split["pattern"].get("Regex") if plain else None
 
 
 @lru_cache(maxsize=2)

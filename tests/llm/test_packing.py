@@ -23,6 +23,14 @@ def test_word_by_word_encoding_matches_whole_texts(tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.one_of(st.characters(max_codepoint=0x24F), st.sampled_from("abcs' .,ÉßİÀ9½e\u0301Σ")), max_size=12), min_size=1, max_size=6))
+def test_words_of_any_letters_encode_as_in_the_library(tokenizer, parts):
+    text = " ".join(parts)
+    expected = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokenizer.encode_batch([text, "other"])[0], "<u4").tolist() == expected
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 50)))
 def test_a_plan_places_every_piece_once_without_gaps(counts):
