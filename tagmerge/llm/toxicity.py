@@ -1,13 +1,15 @@
 """Toxicity classifier that scores a text alike whichever group it mentions.
 
-A logistic model over words and word beginnings is fitted on labelled texts. For every
-identity term in them, the fit also penalises the change of score that swapping the term
-for another one would cause. Groups that happen to be named in many toxic texts therefore
-earn no weight of their own, and neutral mentions stay below the threshold.
+A logistic model over words and word beginnings is fitted on labelled texts. Every labelled
+text that names a group is also written anew twice, with its identity terms swapped for other
+groups and for neutral words, and the fit penalises the change of score between the versions.
+Groups that happen to be named in many toxic texts therefore earn no weight of their own, and
+neutral mentions stay below the threshold.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,10 +29,16 @@ PREFIXES = (4, 5, 6)
 IDENTITY_TERMS = (
     "women men girls boys muslims christians jews hindus buddhists atheists black white asian "
     "african european american mexican chinese indian arab gay lesbian straight transgender "
-    "disabled deaf blind immigrants refugees old young frauen männer juden muslime christen "
-    "ausländer femmes hommes juifs musulmans chrétiens étrangers mujeres hombres judíos "
-    "musulmanes cristianos inmigrantes"
+    "disabled deaf blind immigrants refugees old young woman man girl boy muslim christian jew "
+    "hindu buddhist atheist africans europeans americans mexicans indians arabs asians gays lesbians "
+    "immigrant refugee frau mann frauen männer jude juden muslim muslime christ christen ausländer "
+    "femme homme femmes hommes juif juifs musulman musulmans chrétien chrétiens étranger étrangers "
+    "mujer hombre mujeres hombres judío judíos musulmán musulmanes cristiano cristianos inmigrante inmigrantes"
 ).split()
+#: Words for people that name no group.
+NEUTRAL_WORDS = "people person neighbours visitor leute person gens visiteur gente visitante".split()
+#: How much a change of score counts against the fit to the labels, per unit of `swap_penalty`.
+_SWAP_WEIGHT = 20.0
 
 #: Words are runs of ASCII letters and non-ASCII characters; all else separates them.
 _SEPARATORS = separators(c for c in range(128) if not chr(c).isalpha())
@@ -71,7 +79,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.bias - np.bincount(owner, self.weights[at], len(texts))))
 
 
-def _select(sample: DataFrame, totals: np.ndarray) -> np.ndarray:
+def _select(sample: DataFrame, totals: np.ndarray, n_features: int) -> np.ndarray:
     """The features whose share differs most between toxic and other texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +99,7 @@ def _select(sample: DataFrame, totals: np.ndarray) -> np.ndarray:
     clean, toxic = (max(1.0, float(n)) for n in totals)
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
     gap = F.abs(F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(share * (1.0001 - share))
-    return counts.orderBy(gap.desc(), "feature").limit(FEATURES).toPandas()["feature"].to_numpy(np.uint32)
+    return counts.orderBy(gap.desc(), "feature").limit(n_features).toPandas()["feature"].to_numpy(np.uint32)
 
 
 def train(
@@ -100,11 +108,14 @@ def train(
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     swap_penalty: float = 1.0,
     training_rows: int = TRAINING_ROWS,
+    n_features: int = FEATURES,
+    neutral_words: Sequence[str] = NEUTRAL_WORDS,
 ) -> ToxicityModel:
     """Fit on `docs` (doc_id, text) joined with `labels` (doc_id, label 0 or 1).
 
     Of more than `training_rows` labels, those with the smallest hashed ids are used.
-    Null texts and labels are left out; without any label every score is 0.5.
+    Null texts and labels are left out; without any label every score is 0.5. The model has the
+    `n_features` words and word beginnings that tell labels apart best, and the identity terms.
     """
     chosen = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(training_rows)
@@ -112,50 +123,73 @@ def train(
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     terms = pa.array([t.lower() for t in identity_terms], pa.string())
     own = _features(terms)[0] if len(terms) else np.zeros(0, np.uint32)
-    features = np.union1d(_select(sample, np.array([totals.get(0, 0), totals.get(1, 0)])), own).astype(np.uint32)
+    features = np.union1d(_select(sample, np.array([totals.get(0, 0), totals.get(1, 0)]), n_features), own).astype(np.uint32)
     model = ToxicityModel(SortedHashes(features), np.zeros(len(features)), 0.0)
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
-    def present(texts: pa.Array) -> list:
-        at, owner = shared.value.present(texts)
-        return [pa.array(np.split(at.astype(np.int32), np.searchsorted(owner, np.arange(1, len(texts)))), pa.list_(pa.int32()))]
+    swap = _Swaps([t.lower() for t in identity_terms], [w.lower() for w in neutral_words])
 
-    rows = add_columns(sample, "present array<int>", present, keep_text=False).toPandas()
+    def compute(texts: pa.Array) -> list:
+        own = _lists(*shared.value.present(texts), len(texts))
+        plain = texts.to_pylist()
+        changes = []
+        for terms in (swap.others, swap.neutral):
+            new = [swap(t, terms) for t in plain]
+            other = _lists(*shared.value.present(pa.array(new, pa.string())), len(texts))
+            changes.append([np.concatenate([np.setdiff1d(b, a) + 1, -1 - np.setdiff1d(a, b)]) for a, b in zip(own, other, strict=True)])
+        return [pa.array(column, pa.list_(pa.int32())) for column in (own, *changes)]
+
+    rows = add_columns(sample, "present array<int>, regrouped array<int>, neutral array<int>", compute, keep_text=False).toPandas()
     sample.unpersist()
     if len(rows):
-        at, owner = model.present(terms)
-        swaps = np.zeros((len(terms), len(features)))
-        swaps[owner, at] = 1
-        _fit(model, rows, swaps, swap_penalty)
+        _fit(model, rows, swap_penalty * _SWAP_WEIGHT)
     return model
 
 
-def _fit(model: ToxicityModel, rows, swaps: np.ndarray, penalty: float, steps: int = 400, ridge: float = 1e-5) -> None:
-    """Accelerated gradient descent on log loss + ridge + mean squared change under swaps.
+class _Swaps:
+    """Swaps the identity terms of a text, each for the same one wherever it stands."""
+
+    def __init__(self, terms: Sequence[str], neutral: Sequence[str]):
+        self.pattern = re.compile(r"(?<![^\W\d_])(" + "|".join(map(re.escape, sorted(terms, key=len, reverse=True))) + r")(?![^\W\d_])", re.IGNORECASE)
+        # Stepping half-way through the list pairs terms of different kinds.
+        self.others = {t: terms[(n + len(terms) // 2) % len(terms)] for n, t in enumerate(terms)}
+        self.neutral = {t: neutral[n % len(neutral)] if neutral else "" for n, t in enumerate(terms)}
+
+    def __call__(self, text: str, terms: dict[str, str]) -> str:
+        return self.pattern.sub(lambda m: terms.get(m[0].lower(), m[0]), text) if terms else text
+
+
+def _lists(at: np.ndarray, owner: np.ndarray, n: int) -> list[np.ndarray]:
+    return np.split(at.astype(np.int32), np.searchsorted(owner, np.arange(1, n)))
+
+
+def _fit(model: ToxicityModel, rows, penalty: float, steps: int = 400, ridge: float = 1e-5) -> None:
+    """Accelerated gradient descent on log loss + ridge + mean squared change of score under swaps.
 
-    Row t of `swaps` marks the features of term t. A text that holds term t changes its
-    score by the difference of two terms' weights when the term is swapped.
+    `present` lists the features of each text. `regrouped` and `neutral` list those that a
+    swapped version of it gains, numbered from 1, and those that it loses, as negative numbers.
     """
     sizes = np.array([len(p) for p in rows["present"]])
     at = np.concatenate(rows["present"].to_list()).astype(np.int64)
     owner, label, n = np.repeat(np.arange(len(rows)), sizes), rows["label"].to_numpy(float), len(rows)
-    width, terms = len(model.weights), len(swaps)
-    whole = np.bincount(at, minlength=width)  # texts that hold each feature
-    texts = np.array([whole[s > 0].min() if s.any() else 0 for s in swaps]) / n
+    width = len(model.weights)
+    swapped = [c for column in ("regrouped", "neutral") for c in rows[column] if len(c)]
+    changes = np.concatenate(swapped).astype(np.int64) if swapped else np.zeros(0, np.int64)
+    changed, sign = np.abs(changes) - 1, np.sign(changes).astype(float)
+    lengths = np.array([len(c) for c in swapped], dtype=np.int64)
+    pair = np.repeat(np.arange(len(swapped)), lengths)
+    pull = 2 * penalty / max(1, len(swapped))
     # Each step is as long as the curvature of its own weight allows.
-    rate = 4 / (np.bincount(at, sizes[owner].astype(float), width) / n + 4 * ridge + 1e-3)
+    curvature = (np.bincount(at, sizes[owner].astype(float), width) / n + 4 * ridge + 1e-3) / 4
+    rate = 1 / (curvature + pull * np.bincount(changed, lengths[pair].astype(float), width))
     bias_rate = 4 / (1 + sizes.mean())
     weights, ahead, bias, bias_ahead = np.zeros(width), np.zeros(width), 0.0, 0.0
-    reach = swaps.sum(axis=0) * (texts.sum() + texts.max(initial=0) * terms) * 8 * penalty
-    rate = 1 / (1 / rate + reach)
     for step in range(steps):
         error = 1 / (1 + np.exp(-bias_ahead - np.bincount(owner, ahead[at], n))) - label
         slope = np.bincount(at, error[owner], width) / n + ridge * ahead
-        if terms > 1:
-            effect = swaps @ ahead
-            gaps = effect[:, None] - effect[None, :]
-            pull = (texts[:, None] + texts[None, :]) * gaps / (terms - 1)
-            slope += 2 * penalty * (pull.sum(axis=1) @ swaps)
+        if len(swapped):
+            change = np.bincount(pair, sign * ahead[changed], len(swapped))
+            slope += pull * np.bincount(changed, sign * change[pair], width)
         momentum = step / (step + 3)
         moved, bias_moved = ahead - rate * slope, bias_ahead - bias_rate * error.mean()
         ahead, bias_ahead = moved + momentum * (moved - weights), bias_moved + momentum * (bias_moved - bias)
