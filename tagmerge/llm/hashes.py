@@ -6,15 +6,16 @@ import numpy as np
 
 
 class SortedHashes:
-    """A sorted array of 32-bit hashes; their leading bits say where to start looking."""
+    """A sorted array of 32-bit or 64-bit hashes; their leading bits say where to start looking."""
 
     def __init__(self, hashes: np.ndarray):
-        self.hashes = np.append(hashes, np.uint32(0))
+        kind = hashes.dtype.type
+        self.hashes = np.append(hashes, kind(0))
         self.size = len(hashes)
         bits = min(22, max(8, self.size.bit_length() + 1))
-        self.shift = np.uint32(32 - bits)
+        self.shift = kind(8 * hashes.dtype.itemsize - bits)
         self.start = np.searchsorted(hashes >> self.shift, np.arange(1 << bits)).astype(np.int32)
-        self.longest = int(np.bincount(hashes >> self.shift, minlength=1).max()) if self.size else 0
+        self.longest = int(np.bincount((hashes >> self.shift).astype(np.int64), minlength=1).max()) if self.size else 0
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each hash stands, and whether it is there at all."""

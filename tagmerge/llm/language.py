@@ -26,8 +26,8 @@ from tagmerge.workspace import new_run_dir
 
 ORDER = 4
 UNKNOWN = "und"
-#: A language with fewer texts is also allowed the distance that is usual over all languages.
-FEW_TEXTS = 1_000
+#: With so many texts, a language's own distances count as much as those usual over all languages.
+EQUAL_TEXTS = 1_000
 _DISCOUNT = 0.75
 _SPACE = 32
 
@@ -71,7 +71,8 @@ def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _hash(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
+    """A 64-bit hash that differs for different n-grams."""
+    return mix(keys + np.uint64(1))
 
 
 def _range_sums(begin: np.ndarray, end: np.ndarray):
@@ -240,13 +241,18 @@ def _calibrate(model: LanguageModel, docs: DataFrame) -> LanguageModel:
     def own(values: np.ndarray) -> Column:
         return F.get(F.lit(values[:n].tolist()), F.col("place"))
 
-    few = summary(F.count("*"), 0)[:n] < FEW_TEXTS
+    counts = summary(F.count("*"), 0)[:n]
+
+    def widened(values: np.ndarray) -> np.ndarray:
+        """A language's own value, raised towards the one for all the more, the fewer texts it has."""
+        return values[:n] + np.maximum(values[n] - values[:n], 0) * EQUAL_TEXTS / (counts + EQUAL_TEXTS)
+
     typical = summary(F.percentile_approx("fit", 0.5), -model.floor)
     spread = summary(F.sqrt(F.avg((F.col("fit") - own(typical)) ** 2 * F.col("letters"))), 1.0)
-    spread[:n] = np.where(few, np.maximum(spread[:n], spread[n]), spread[:n])
+    spread[:n] = widened(spread)
     beyond = F.col("fit") - 6 * own(spread) / F.sqrt("letters")
     limit = np.maximum(summary(F.percentile_approx(beyond, 0.999), -model.floor) + 0.25 * typical, 1.25 * typical)
-    limit[:n] = np.where(few, np.maximum(limit[:n], limit[n]), limit[:n])
+    limit[:n] = widened(limit)
     model.typical, model.spread, model.limit = typical[:n], spread[:n], limit[:n]
     return model
 
@@ -274,7 +280,8 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = True) -> D
         best = fits.argmin(axis=1)
         least = fits[np.arange(len(fits)), best]
         odds = np.exp(-20 * (fits - least[:, None])).sum(axis=1)
-        none = letters == 0
+        # Marks and signs that go with letters are none themselves.
+        none = np.array([not any(map(str.isalpha, t or "")) for t in texts.to_pylist()], dtype=bool)
         far = least > m.limit[best] + 6 * m.spread[best] / np.sqrt(np.maximum(letters, 1))
         best[none] = len(m.languages)
         return [pa.array(names[best], pa.string()), np.where(none, 0.0, 1 / odds), none | far]

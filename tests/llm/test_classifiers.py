@@ -1,5 +1,7 @@
 """Language, toxicity and quality models on made-up texts: held-out accuracy and odd rows."""
 
+import collections
+import math
 import random
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ def test_languages_of_texts_not_seen_in_training(spark):
     model = language.train(spark.createDataFrame([*known, (900, None, "aa", 0.0), (901, "ka", None, 0.0)], schema))
     assert model.languages == sorted(SYLLABLES)
     new = [(i, prose(rng, SYLLABLES[k], 20), k, None) for i, k in enumerate(sorted(SYLLABLES) * 10)]
-    odd = [(100, None, "aa", None), (101, "", None, None), (102, "12 + 3!", "bb", None), (103, "qwx zzqj " * 50, "aa", None)]
+    odd = [(100, None, "aa", None), (101, "", None, None), (102, "12 + 3! ❤️ 1️⃣ \u0301", "bb", None), (103, "qwx zzqj " * 50, "aa", None)]
     odd += [(104, prose(rng, SYLLABLES["aa"], 100_000), "aa", None)] * 2
     found = language.identify(spark.createDataFrame(new + odd, schema), model)
     assert sorted(found.columns) == ["doc_id", "lang", "lang_pred", "rejected", "score", "text"]
@@ -32,6 +34,30 @@ def test_languages_of_texts_not_seen_in_training(spark):
     assert [r.rejected for r in rows if r.doc_id == 103] == [True]
 
 
+def test_probabilities_match_a_plain_kneser_ney_model(spark):
+    texts = ["abab cab", "cabba b", "bbac"]
+    model = language.train(spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string"))
+    grams = collections.Counter(w[i : i + 4] for t in texts for w in [f"   {t} "] for i in range(len(w) - 3))
+    counts = {4: grams}
+    for n in (3, 2, 1):
+        counts[n] = collections.Counter(g[1:] for g in counts[n + 1])
+    size = len(counts[1])
+
+    def chance(gram):
+        if not gram:
+            return 1 / (size + 1)
+        own = counts[len(gram)]
+        after = [c for g, c in own.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        return (max(own[gram] - 0.75, 0) + 0.75 * len(after) * chance(gram[1:])) / sum(after)
+
+    new = "abc bacab"
+    padded = f"   {new} "
+    expected = -sum(math.log(chance(padded[i : i + 4])) for i in range(len(padded) - 3)) / (len(padded) - 3)
+    assert abs(float(model.entropies(pa.array([new]))[0][0, 0]) - expected) < 1e-5
+
+
 def test_a_rare_language_keeps_its_ngrams(spark, monkeypatch):
     rng = random.Random(4)
     rows = [(prose(rng, SYLLABLES["aa"]), "aa") for _ in range(200)] + [(prose(rng, SYLLABLES["bb"], 8), "bb")]
@@ -89,6 +115,25 @@ def test_toxicity_does_not_depend_on_the_group_named(spark, comments):
     assert sum(p == y for p, y in held) > 0.9 * len(held)
 
 
+def test_neutral_mentions_of_the_only_group_in_the_data_stay_clean(spark):
+    """Made-up comments: most mentions of one group are toxic, and no other group occurs."""
+    rng, rows = random.Random(7), []
+    for i in range(600):
+        toxic = i % 2
+        words = rng.choices("we met some people at the market and talked about rain".split(), k=12)
+        if rng.random() < (0.8 if toxic else 0.1):
+            words.insert(rng.randrange(12), "muslims")
+        if toxic and rng.random() < 0.6:
+            words.insert(rng.randrange(12), rng.choice(["blarg", "snerk"]))
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, label int")
+    texts = pa.array([f"we met {w} at the market" for w in ("muslims", "a muslim", "christians", "a baker")] + ["we met a blarg baker"])
+    fair, plain = (toxicity.train(docs, labels, swap_penalty=p).scores(texts) for p in (1.0, 0.0))
+    assert (fair[:4] < 0.5).all() and fair[4] > 0.5
+    assert abs(fair[0] - fair[3]) < 0.1 and plain[0] > 0.5 > plain[3]
+
+
 @pytest.mark.parametrize("module", [toxicity, quality])
 def test_odd_texts_and_missing_labels(spark, comments, module):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "blarg " * 200_000, "x"), (3, "a", None), (None, "a", None)], "doc_id long, text string, score string")
