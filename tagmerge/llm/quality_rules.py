@@ -7,6 +7,7 @@ from a sample: the rule that rejects most texts per second of its own time goes
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Mapping
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Rows on which the cost and the selectivity of the rules are estimated, about.
 SAMPLE_ROWS = 1000
+#: How often each rule runs over the sample while it is timed.
+REPEATS = 20
 
 #: ASCII white space, as a pattern inside a SQL string.
 SPACE = r"\\x20\\x09-\\x0D"
@@ -68,16 +71,30 @@ def add_statistics(docs: DataFrame) -> DataFrame:
 def order_rules(docs: DataFrame, rules: Mapping[str, str] = RULES) -> list[str]:
     """The names of the rules, by the share of a sample they reject per second they take.
 
-    `docs` needs no statistics yet: only the sample's are computed.
+    `docs` needs no statistics yet: only the sample's are computed. A rule runs many times over
+    the sample within one job, and what a job without a rule takes is not counted. Costs are
+    compared by powers of two, so that chance differences between runs seldom change the order.
     """
     sample = add_statistics(docs.sample(min(1.0, SAMPLE_ROWS / max(1, docs.count())), seed=11)).persist()
     size, gain = max(1, sample.count()), {}
+    often = sample.withColumn("__time", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def run(rule: str) -> tuple[float, int]:
+        """The shortest of three runs, and the rows that the rule rejects."""
+        times = []
+        for _ in range(3):
+            began = time.perf_counter()
+            found = often.select(F.count_if(F.expr(rule))).first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), found // REPEATS
+
+    empty, _ = run("n_words < 0")
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.select(F.count_if(F.expr(rule))).first()[0]
-        gain[name] = rejected / size / (time.perf_counter() - began)
+        took, rejected = run(rule)
+        cost = 2 ** round(math.log2(max(took - empty, 0.001)))
+        gain[name] = rejected / size / cost
     sample.unpersist()
-    return sorted(rules, key=gain.get, reverse=True)
+    return sorted(rules, key=lambda name: (-gain[name], name))
 
 
 def apply_rules(docs: DataFrame, order: list[str], rules: Mapping[str, str] = RULES) -> DataFrame:

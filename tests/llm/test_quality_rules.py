@@ -36,3 +36,11 @@ def test_the_order_of_rules_never_changes_the_verdict(spark):
     for o in (order, order[::-1]):
         assert [r.kept for r in q.apply_rules(docs, o).orderBy("doc_id").collect()] == [False, True, False]
     assert q.order_rules(docs.limit(0)) and q.apply_rules(docs.limit(0), order).count() == 0
+
+
+def test_of_rules_that_reject_alike_the_slow_one_goes_last(spark):
+    docs = spark.createDataFrame([(i, f"some words {i} " * 80) for i in range(200)], "doc_id long, text string")
+    slow = "length(regexp_replace(regexp_replace(text, '[aeiou]+', 'x'), '[^x]+', '')) > 0 AND sha2(text, 512) <> '' AND doc_id % 2 = 0"
+    rules = {"a_slow": slow, "quick": "doc_id % 2 = 0", "never": "doc_id < 0"}
+    for _ in range(3):
+        assert q.order_rules(docs, rules) == ["quick", "a_slow", "never"]
