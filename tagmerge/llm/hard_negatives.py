@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagmerge.llm.vectors import inner_products, matrix
+from tagmerge.llm.vectors import gather, inner_products, matrix
 from tagmerge.llm.words import map_batches
 from tagmerge.workspace import new_run_dir
 
@@ -156,7 +156,7 @@ def _search(rows: DataFrame, anchors: pa.Table, centroids, same_label: bool, k:
             Wanted(a, label, q, same_label, np.array(low), np.array(high), [none] * len(low), [none] * len(low))
             for a, (label, q, low, high) in wanted.items()
         ]
-        for part in _gather(batches, INDEX_ROWS):
+        for part in gather(batches, INDEX_ROWS):
             index = MultiIndex(part["vec_id"].to_numpy(), part["label"].to_numpy(), matrix(part["v"]), centres)
             for one in wanted:
                 one.search(index, k)
@@ -170,18 +170,6 @@ def _search(rows: DataFrame, anchors: pa.Table, centroids, same_label: bool, k:
     return map_batches(rows.select("vec_id", "label", "v"), run, ", ".join(f"{n} LONG" for n in names))
 
 
-def _gather(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += len(batch)
-        if size >= limit:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if size:
-        yield pa.Table.from_batches(held)
-
-
 def _best(found: list[DataFrame], by: list[str], k: int) -> DataFrame:
     order = Window.partitionBy(*by).orderBy(F.desc("score"), "vec_id")
     every = reduce(DataFrame.union, found)

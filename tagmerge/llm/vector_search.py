@@ -1,108 +1,138 @@
 """Exact top-k search by inner product, score at a time over impact-ordered postings.
 
-The postings of a block of vectors are grouped into segments by impact, the size of a
-component. Segments are processed from the highest impact down and add to the scores of all
-vectors at once. What the segments left out can still add is bounded by the length of the
-remaining components. Once that bound proves that only few vectors can be among the best k,
-the search stops and scores just those exactly.
+Each task keeps its share of the vectors as posting lists. A list holds the vectors whose
+component in one dimension has a certain impact, a power of two of its size. Lists are read
+from the highest impact down, each adding to the scores of its own vectors only. What the
+unread lists can still add is bounded by the length of the remaining components. Once that bound
+proves that only few vectors can be among the best k, reading stops and just those are scored
+exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors and queries that one task compares, about.
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 2_048
+from tagmerge.llm.vectors import fixed_point, gather, matrix
+from tagmerge.llm.words import map_batches
+from tagmerge.workspace import new_run_dir
+
+#: Vectors that one index holds, and queries searched in one pass over all vectors.
+BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 1 << 14
 #: Queries whose scores a task holds at once.
 _QUERIES_AT_ONCE = 256
 
 
 def quantised(vectors: DataFrame, scale: int = 64) -> DataFrame:
     """vec_id and floor(scale * x) of each component, for vectors that are whole and finite."""
-    whole = "embedding IS NOT NULL AND vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"
-    return vectors.where(whole).selectExpr("CAST(vec_id AS LONG) AS vec_id", f"transform(embedding, x -> CAST(floor({scale} * CAST(x AS DOUBLE)) AS INT)) AS v")
+    return fixed_point(vectors.where("vec_id IS NOT NULL").selectExpr("CAST(vec_id AS LONG) AS vec_id", "embedding"), scale)
 
 
 class ImpactIndex:
-    """Postings of some vectors, by descending impact."""
+    """Postings of some vectors, by descending impact; `read` counts the postings used so far."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")  # ties then go to the smaller id by position
-        self.ids, self.vectors = ids[order], vectors[order]
-        impact = np.abs(self.vectors)
-        # Each segment's lowest impact is half that of the one before.
-        floors = [1 << bit for bit in range(int(impact.max(initial=1)).bit_length() - 1, -1, -1)]
-        self.segments, self.rest = [], []
-        ceiling = np.inf
-        for floor in floors:
-            inside = (impact >= floor) & (impact < ceiling)
-            self.segments.append(np.where(inside, self.vectors, 0))
-            self.rest.append(np.sqrt(np.where(impact < floor, self.vectors.astype(np.float64) ** 2, 0).sum(axis=1)))
-            ceiling = floor
+        self.ids, self.vectors, self.read = ids[order], vectors[order].astype(np.int64), 0
+        dimension, row = np.nonzero(self.vectors.T)
+        value = self.vectors[row, dimension].astype(np.float64)
+        impact = np.frexp(np.abs(value))[1]
+        squares = np.zeros(len(self.ids)) + (self.vectors.astype(np.float64) ** 2).sum(axis=1)
+        self.length, self.levels = np.sqrt(squares), []
+        for level in np.unique(impact)[::-1]:
+            own = np.flatnonzero(impact == level)
+            lists = np.split(own, np.flatnonzero(np.diff(dimension[own])) + 1)
+            squares = squares - np.bincount(row[own], value[own] ** 2, len(self.ids))
+            # Rounding in the subtraction must not make the rest look shorter than it is.
+            rest = np.sqrt(np.maximum(squares, 0) + self.length**2 * 1e-13)
+            self.levels.append(([(int(dimension[at[0]]), row[at], value[at]) for at in lists], rest))
+        if self.levels:
+            self.levels[-1] = (self.levels[-1][0], self.length * 1e-6)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query index, vector id and score of the best k vectors for each query."""
-        largest = float(np.abs(self.vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * max(1, queries.shape[1])
-        kind = np.float32 if largest < 1 << 23 else np.float64
-        scores = np.zeros((len(queries), len(self.ids)), dtype=kind)
-        length = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
-        own = query_ids[:, None] == self.ids[None, :]
-        wanted, possible = min(k, len(self.ids)), None
-        for number, (segment, rest) in enumerate(zip(self.segments, self.rest, strict=True)):
-            scores += queries.astype(kind) @ segment.T.astype(kind)
-            if len(self.segments) - number > 3:
-                continue  # the bound is still far too wide
-            slack = np.outer(length, rest * (1 + 1e-6)).astype(kind) + (1 if rest.any() else 0)
+        scores = np.zeros((len(self.ids), len(queries)))
+        asked = np.ascontiguousarray(queries.T, dtype=np.float64)
+        length = np.sqrt((asked**2).sum(axis=0))
+        own, wanted = self.ids[:, None] == query_ids[None, :], min(k, len(self.ids))
+        possible = ~own
+        for lists, rest in self.levels:
+            for dimension, row, value in lists:
+                scores[row] += value[:, None] * asked[dimension]
+                self.read += len(row)
+            slack = np.outer(rest, length) + 1e-6
             least = np.where(own, -np.inf, scores - slack)
-            proven = np.partition(least, -wanted, axis=1)[:, -wanted]
-            possible = (scores + slack >= proven[:, None]) & ~own
-            if possible.sum() <= 0.05 * possible.size:
+            proven = np.partition(least, -wanted, axis=0)[-wanted]
+            possible = (scores + slack >= proven) & ~own
+            if possible.sum() <= max(0.05 * possible.size, 2 * wanted * len(queries)):
                 break
-        query, vector = np.nonzero(possible)
-        exact = np.einsum("ij,ij->i", queries[query].astype(np.int64), self.vectors[vector].astype(np.int64))
+        query, vector = np.nonzero(possible.T)
+        exact = _products(queries[query], self.vectors[vector])
         order = np.lexsort((vector, -exact, query))
         query, vector, exact = query[order], vector[order], exact[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        best = place < k
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
         return query[best], self.ids[vector[best]], exact[best]
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    rows = column.to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) else column.to_numpy()
-    return np.stack(rows).astype(np.int32)
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner products of rows side by side, held within 64 bits."""
+    most = np.abs(a).max(axis=1, initial=0).astype(float) * np.abs(b).max(axis=1, initial=0) * a.shape[1]
+    out, wide = np.einsum("ij,ij->i", a.astype(np.int64), b), np.flatnonzero(most >= 1 << 62)
+    for i in wide:
+        out[i] = max(-(2**63) + 1, min(2**63 - 1, sum(int(x) * int(y) for x, y in zip(a[i], b[i], strict=True))))
+    return out
+
+
+def _search(vectors: DataFrame, asked: pa.Table, k: int) -> DataFrame:
+    """The best k vectors within each task for some queries."""
+    shared = vectors.sparkSession.sparkContext.broadcast(asked)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, values = shared.value["vec_id"].to_numpy(), matrix(shared.value["v"])
+        best = [np.zeros(0, np.int64)] * 3  # query, vector and score, by query and falling score
+        for part in gather(batches, BLOCK_ROWS):
+            index, found = ImpactIndex(part["vec_id"].to_numpy(), matrix(part["v"])), [best]
+            for low in range(0, len(ids), _QUERIES_AT_ONCE):
+                query, vector, score = index.search(ids[low : low + _QUERIES_AT_ONCE], values[low : low + _QUERIES_AT_ONCE], k)
+                found.append([query + low, vector, score])
+            query, vector, score = (np.concatenate(c) for c in zip(*found, strict=True))
+            order = np.lexsort((vector, -score, query))
+            query = query[order]
+            order = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+            best = [c[order] for c in (np.concatenate([f[0] for f in found]), vector, score)]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[best[0]]), pa.array(best[1]), pa.array(best[2])], names=["query_id", "vec_id", "score"])
+
+    return map_batches(vectors.select("vec_id", "v"), run, "query_id long, vec_id long, score long")
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The k vectors with the greatest inner product for each query: rank, vec_id and score.
 
     Both inputs hold vec_id and integer components `v`. Ties go to the smaller vec_id and no
-    vector is found by its own id. Vectors meet only queries with as many components. Rows
-    are dealt into blocks by id; every pair of blocks is one group, whatever the table's size.
-    """
-    blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
-    query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    # Every vector goes to each block of queries and every query to each block of vectors.
-    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    own = ["vec_id", "v", F.size("v").alias("size")]
-    left = vectors.select(*own, dealt(blocks).alias("block"), every(query_blocks).alias("queries"))
-    right = queries.select(*own, every(blocks).alias("block"), dealt(query_blocks).alias("queries"))
-
-    def best(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        names, out = ["query_id", "vec_id", "score"], []
-        if len(rows) and len(asked):
-            index = ImpactIndex(rows["vec_id"].to_numpy(), _matrix(rows["v"]))
-            ids, values = asked["vec_id"].to_numpy(), _matrix(asked["v"])
-            for low in range(0, len(ids), _QUERIES_AT_ONCE):
-                part = slice(low, low + _QUERIES_AT_ONCE)
-                query, found, score = index.search(ids[part], values[part], k)
-                out.append(pa.table([ids[part][query], found, score], names=names))
-        return pa.concat_tables(out) if out else pa.table([pa.array([], pa.int64())] * 3, names=names)
+    vector is found by its own id. Vectors meet only queries with as many components. Rows that
+    share a vec_id count as one, the greatest vector. Scores beyond 64 bits are held there.
 
-    keys = ["size", "block", "queries"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(best, "query_id long, vec_id long, score long")
+    The vectors stay where they are; the queries come to them in blocks of bounded size.
+    """
+    spark, folder = vectors.sparkSession, new_run_dir(vectors.sparkSession, "vector_search")
+    for name, rows in (("vectors", vectors), ("queries", queries)):
+        single = rows.groupBy("vec_id").agg(F.max("v").alias("v"))
+        single.withColumn("size", F.size("v")).where("size > 0").write.parquet(f"{folder}/{name}")
+    known, asked = (spark.read.parquet(f"{folder}/{name}") for name in ("vectors", "queries"))
+    found = []
+    for size, count in sorted(asked.groupBy("size").count().collect()):
+        blocks = -(-count // BLOCK_QUERIES)
+        dealt = asked.where(F.col("size") == size).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        for b in range(blocks):
+            block = dealt.where(F.col("block") == b).select("vec_id", "v").toArrow()
+            found.append(_search(known.where(F.col("size") == size), block, k))
+    if not found:
+        return spark.createDataFrame([], "query_id LONG, rank INT, vec_id LONG, score LONG")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Scaled components are held within this size, far beyond any embedding's.
 LARGEST = 1 << 50
-_WHOLE = "size({0}) > 0 AND forall({0}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"
+_WHOLE = "forall({0}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"
 
 
 def fixed_point(vectors: DataFrame, scale: int, offset: int = 0, column: str = "embedding") -> DataFrame:
     """Replace the vector column by `v`, floor(scale * x) + offset of each component as a long.
 
-    Rows whose vector is null, empty or holds a null or non-finite component are left out.
+    Rows whose vector is null or holds a null or non-finite component are left out.
     Scaled components beyond 2**50 count as 2**50.
     """
     value = f"CAST(floor(greatest(least({scale} * CAST(x AS DOUBLE), {LARGEST}D), -{LARGEST}D)) AS BIGINT) + {offset}"
@@ -29,6 +31,19 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1 if len(rows) else 0)
 
 
+def gather(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Put batches together until they hold `limit` rows or more."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def inner_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Exact inner product of each integer row with the query, held within 64 bits."""
     most = float(np.abs(rows).max(initial=0)) * float(np.abs(query).max(initial=0)) * max(1, len(query))

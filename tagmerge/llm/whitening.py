@@ -81,7 +81,7 @@ def fit(vectors: DataFrame, components: int = COMPONENTS) -> Whitening | None:
     counts. Components whose variance is no more than rounding are not returned. None if there are no vectors.
     """
     spark, folder = vectors.sparkSession, new_run_dir(vectors.sparkSession, "distinct_vectors")
-    vectors.select("v").distinct().write.parquet(folder)
+    vectors.where("size(v) > 0").select("v").distinct().write.parquet(folder)
     distinct = spark.read.parquet(folder)
     sizes = distinct.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     if sizes is None:

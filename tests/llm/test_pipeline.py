@@ -33,3 +33,29 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark, scratch):
             assert kept[5].text == clean(5) and kept[201].text.endswith(passage)
     assert kept.keys() == {*range(40), 201, 202}
     assert left.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def _filters():
+    return [(name, stage) for name, stage in corpus_pipeline.STAGES if name != "packing"]
+
+
+def test_stages_leave_columns_of_the_names_they_use_alone(spark, scratch):
+    text = lambda i: " ".join(f"word{i}x{n} and the quiet river" for n in range(30))
+    names = "score predicted rejected lang_pred n_words n_removed component_id kept n_shingles label letters".split()
+    rows = [(i, text(i), "en", *[f"{n}-{i}" for n in names]) for i in range(30)]
+    rows += [(40, "river " * 200_000, "en", *["long"] * len(names)), (41, None, None, *["none"] * len(names))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([(i, 0) for i in range(20)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for _, stage in _filters():
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns
+        kept = {r.doc_id: r for r in out.collect()}
+        assert kept.keys() >= set(range(30)) and all(kept[i][n] == f"{n}-{i}" for i in range(30) for n in names)
+
+
+def test_stages_without_labels_or_rows(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for _, stage in _filters():
+        assert stage(spark, docs, scratch).count() == 2
+        assert stage(spark, docs.limit(0), scratch).count() == 0
