@@ -8,6 +8,7 @@ documents, and returns what is left of them. All stages but the last return the
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,34 +17,57 @@ from tagmerge.llm import language, near_duplicates, packing, passages, toxicity
 from tagmerge.workspace import new_run_dir
 
 
+def _apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a stage on documents whose other columns cannot clash with those that the stage adds."""
+    own = [c if c in ("doc_id", "text") else f"own_{n}" for n, c in enumerate(docs.columns)]
+    return stage(docs.toDF(*own)).select(*own).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out the documents that the classifier finds toxic."""
+    """Leave out the documents that the classifier finds toxic.
+
+    A null text is judged as an empty one. Without any label every document stays.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score(docs, toxicity.train(docs, labels))
-    return scored.where("predicted = 0").select(*docs.columns)
+    if labels.where("label IS NOT NULL").isEmpty():
+        return docs
+    model = toxicity.train(docs, labels)
+    return _apart(docs, lambda rows: toxicity.score(rows, model).where("predicted = 0"))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out the documents that are in none of the languages labelled in the corpus."""
-    found = language.identify(docs, language.train(docs))
-    return found.where("NOT rejected").select(*docs.columns)
+    """Leave out the documents that are in none of the languages labelled in the corpus.
+
+    Those include null texts and texts without a letter. Without any label every document stays.
+    """
+    model = language.train(docs)
+    return _apart(docs, lambda rows: language.identify(rows, model).where("NOT rejected")) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return near_duplicates.drop_duplicates(docs)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents without words, null texts included, are duplicates of nothing.
+    """
+    return _apart(docs, near_duplicates.drop_duplicates)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 50 words or more that a document with a smaller id also holds."""
-    cut = passages.remove_repeats(docs, own_spacing=True)
+    """Cut passages of 50 words or more that a document with a smaller id also holds.
+
+    `n_chars`, if there is such a column, is counted anew. A null text becomes an empty one.
+    """
+    cut = _apart(docs, lambda rows: passages.remove_repeats(rows, own_spacing=True))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and place their pieces, ids included, in training sequences."""
+    """Tokenise the documents and place their pieces, ids included, in training sequences.
+
+    A null text is an empty one, of which only the separator remains.
+    """
     tokenizer = packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packing.pack(docs, tokenizer, keep_ids=True)
 
