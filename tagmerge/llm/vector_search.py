@@ -26,6 +26,8 @@ from tagmerge.workspace import new_run_dir
 BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 1 << 14
 #: Queries whose scores a task holds at once.
 _QUERIES_AT_ONCE = 256
+#: Share of all components from which on the lists of one impact are kept as a matrix.
+_FULL = 0.03
 
 
 def quantised(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -46,13 +48,19 @@ class ImpactIndex:
         self.length, self.levels = np.sqrt(squares), []
         for level in np.unique(impact)[::-1]:
             own = np.flatnonzero(impact == level)
-            lists = np.split(own, np.flatnonzero(np.diff(dimension[own])) + 1)
+            if len(own) > _FULL * self.vectors.size:
+                # Long lists are read together, as one matrix product.
+                lists = np.zeros(self.vectors.shape)
+                lists[row[own], dimension[own]] = value[own]
+            else:
+                parts = np.split(own, np.flatnonzero(np.diff(dimension[own])) + 1)
+                lists = [(int(dimension[at[0]]), row[at], value[at]) for at in parts]
             squares = squares - np.bincount(row[own], value[own] ** 2, len(self.ids))
             # Rounding in the subtraction must not make the rest look shorter than it is.
             rest = np.sqrt(np.maximum(squares, 0) + self.length**2 * 1e-13)
-            self.levels.append(([(int(dimension[at[0]]), row[at], value[at]) for at in lists], rest))
+            self.levels.append((lists, len(own), rest))
         if self.levels:
-            self.levels[-1] = (self.levels[-1][0], self.length * 1e-6)
+            self.levels[-1] = (*self.levels[-1][:2], self.length * 1e-6)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query index, vector id and score of the best k vectors for each query."""
@@ -61,12 +69,21 @@ class ImpactIndex:
         length = np.sqrt((asked**2).sum(axis=0))
         own, wanted = self.ids[:, None] == query_ids[None, :], min(k, len(self.ids))
         possible = ~own
-        for lists, rest in self.levels:
-            for dimension, row, value in lists:
-                scores[row] += value[:, None] * asked[dimension]
-                self.read += len(row)
+        for lists, size, rest in self.levels:
+            self.read += size
+            if isinstance(lists, np.ndarray):
+                scores += lists @ asked
+            else:
+                for dimension, row, value in lists:
+                    scores[row] += value[:, None] * asked[dimension]
+            if np.median(rest) > np.median(self.length) / 2:
+                continue  # too much is unread for a proof to be worth trying
             slack = np.outer(rest, length) + 1e-6
             least = np.where(own, -np.inf, scores - slack)
+            # The k-th best of the best of each group is no higher than the k-th best of all.
+            groups = max(512, wanted)
+            if len(least) > 2 * groups:
+                least = least[: len(least) // groups * groups].reshape(-1, groups, len(queries)).max(axis=0)
             proven = np.partition(least, -wanted, axis=0)[-wanted]
             possible = (scores + slack >= proven) & ~own
             if possible.sum() <= max(0.05 * possible.size, 2 * wanted * len(queries)):
