@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagmerge.llm.components import connected_components
+from tagmerge.llm.joins import join_facts, join_large_facts
 from tagmerge.llm.sketch import KeyFilter, may_hold
 from tagmerge.llm.words import Words, add_columns, map_batches, mix, sequence_hash, slices
 from tagmerge.workspace import new_run_dir
@@ -103,7 +104,7 @@ def _candidates(classes: DataFrame, folder: str) -> DataFrame:
     """
     keyed = classes.select("id", "n", F.explode("bands").alias("bucket"))
     sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    keyed.join(sizes, "bucket").write.parquet(f"{folder}/buckets")
+    join_facts(keyed, sizes, ["bucket"], "size", f"{folder}/sizes").write.parquet(f"{folder}/buckets")
     members = classes.sparkSession.read.parquet(f"{folder}/buckets")
     small = members.where(F.col("size") <= SMALL_BUCKET)
     other = small.select("bucket", F.col("id").alias("other"), F.col("n").alias("other_n"))
@@ -111,8 +112,10 @@ def _candidates(classes: DataFrame, folder: str) -> DataFrame:
     large = members.where(F.col("size") > SMALL_BUCKET)
     shared = large.groupBy("id").agg(F.sum("size").alias("shared"))
     ranks = {"central": F.col("shared"), "first": F.xxhash64("id", F.lit(1)), "second": F.xxhash64("id", F.lit(2))}
-    pivots = large.join(shared, "id").groupBy("bucket").agg(*[F.max(F.struct(r.alias("rank"), "id", "n")).alias(k) for k, r in ranks.items()])
-    met = large.join(pivots, "bucket").select("id", "n", F.explode(F.array_distinct(F.array(*[F.struct(f"{k}.id", f"{k}.n") for k in ranks]))).alias("pivot"))
+    chosen = [F.max(F.struct(r.alias("rank"), "id", "n")).alias(k) for k, r in ranks.items()]
+    pivots = large.join(shared, "id").groupBy("bucket").agg(*chosen, F.count("*").alias("members"))
+    met = join_facts(large.select("bucket", "id", "n"), pivots, ["bucket"], "members", f"{folder}/pivots")
+    met = met.select("id", "n", F.explode(F.array_distinct(F.array(*[F.struct(f"{k}.id", f"{k}.n") for k in ranks]))).alias("pivot"))
     met = met.select("id", "n", F.col("pivot.id").alias("other"), F.col("pivot.n").alias("other_n")).where("id <> other")
     alike = 100 * F.least("n", "other_n") >= SIMILARITY * F.greatest("n", "other_n")
     return pairs.union(met).where(alike).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
@@ -121,11 +124,11 @@ def _candidates(classes: DataFrame, folder: str) -> DataFrame:
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left, right = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
-    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+    both = join_large_facts(join_large_facts(pairs, left, pairs, "a", "b"), right, pairs, "b", "a").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
     return both.where(100 * F.col("common") >= SIMILARITY * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Pairs of classes in large buckets that may be linked although `groups` keeps them apart.
 
     Only classes outside the largest group of a bucket can have such links. With all shingles
@@ -133,13 +136,17 @@ def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     of the first n / 4 + 1 of the one and m / 4 + 1 of the other (for a similarity of 0.75).
     """
     large = members.where(F.col("size") > SMALL_BUCKET).join(groups.withColumnRenamed("node", "id"), "id", "left")
-    large = large.select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
+    large.select("bucket", "id", "n", F.coalesce("component", "id").alias("component")).write.parquet(f"{folder}/grouped")
+    large = members.sparkSession.read.parquet(f"{folder}/grouped")
     parts = large.groupBy("bucket", "component").agg(F.count("*").alias("classes"))
-    parts = parts.groupBy("bucket").agg(F.max(F.struct("classes", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    main = F.max(F.struct("classes", "component")).alias("main")
+    parts = parts.groupBy("bucket").agg(main, F.count("*").alias("parts"), F.sum("classes").alias("members")).where("parts > 1")
     outside = F.max(F.col("component") != F.col("main.component")).alias("outside")
-    classes = large.join(parts, "bucket").groupBy("id", "n", "component").agg(outside)
+    classes = join_facts(large, parts, ["bucket"], "members", f"{folder}/parts").groupBy("id", "n", "component").agg(outside)
+    classes.write.parquet(f"{folder}/outside")
+    classes = members.sparkSession.read.parquet(f"{folder}/outside")
     held = classes.select("id").join(sets.withColumnRenamed("doc_id", "id"), "id").select("id", F.explode("shingles").alias("shingle"))
-    ranked = held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    ranked = join_facts(held, held.groupBy("shingle").agg(F.count("*").alias("holders")), ["shingle"], "holders", f"{folder}/holders")
     ranked = ranked.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
     rarest = F.slice("ranked", F.lit(1), F.expr(f"int(n * {100 - SIMILARITY} div 100 + 1)"))
     placed = F.transform(rarest, lambda x, at: F.struct(x["shingle"].alias("shingle"), x["holders"].alias("holders"), at.alias("at")))
@@ -166,6 +173,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
     signed = spark.read.parquet(f"{folder}/signatures")
     equal = ["n_shingles", "sum", "mixed"]
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*equal).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    classes.write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
     _candidates(classes.withColumnRenamed("n_shingles", "n"), folder).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     members = spark.read.parquet(f"{folder}/buckets")
@@ -173,7 +182,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     _shingle_sets(docs, compared).distinct().write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     groups = connected_components(_links(pairs, sets), f"{folder}/components")
-    _open_pairs(members, groups, sets).write.parquet(f"{folder}/open")
+    _open_pairs(members, groups, sets, folder).write.parquet(f"{folder}/open")
     more = _links(spark.read.parquet(f"{folder}/open"), sets)
     groups = connected_components(groups.toDF("a", "b").union(more), f"{folder}/all-components")
     ids = classes.select(*equal, "id").join(groups, classes["id"] == groups["node"], "left").select(*equal, F.coalesce("component", "id").alias("component_id"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagmerge.llm.joins import join_facts
 from tagmerge.llm.sketch import RepeatSketch, count_repeats
 from tagmerge.llm.words import Words, map_batches, sequence_hash, slices
 from tagmerge.workspace import new_run_dir
@@ -117,15 +118,17 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     sketch = count_repeats(docs, lambda texts: _anchors(texts, window))
     _repeated_runs(docs, sketch, window).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
-    firsts = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("holders")
+    firsts = runs.groupBy("anchor", "run").agg(*ends)
     mixed = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("mixed"))
-    firsts = firsts.join(mixed, "anchor").where("mixed OR first < last")
-    runs.join(firsts, ["anchor", "run"]).where("mixed OR first < doc_id").drop("last", "mixed").write.parquet(f"{folder}/shared")
+    firsts = firsts.join(mixed, "anchor").where("mixed OR first < last").drop("last")
+    shared = join_facts(runs, firsts, ["anchor", "run"], "holders", f"{folder}/firsts").where("mixed OR first < doc_id")
+    shared.drop("holders", "mixed").write.parquet(f"{folder}/shared")
     found = spark.read.parquet(f"{folder}/shared")
     whole = found.where("first < doc_id").select("doc_id", "copy", "start", (F.size("windows") + window - 1).alias("size"))
     single = found.where("first = doc_id").select("anchor", "doc_id", "copy", "start", F.posexplode("windows").alias("place", "words"))
-    earliest = single.groupBy("anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    parts = single.join(earliest, ["anchor", "words"]).where("first < doc_id")
+    earliest = single.groupBy("anchor", "words").agg(*ends).where("first < last").drop("last")
+    parts = join_facts(single, earliest, ["anchor", "words"], "holders", f"{folder}/earliest").where("first < doc_id")
     return whole.unionByName(parts.select("doc_id", "copy", (F.col("start") + F.col("place")).alias("start"), F.lit(window).alias("size")))
 
 
