@@ -32,8 +32,9 @@ from tagmerge.workspace import new_run_dir
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
-#: Words, and pieces of words, whose tokens a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Words and pieces of words, together, whose tokens a Python worker remembers before it starts
+#: afresh; they take about 85 MB.
+REMEMBERED = 300_000
 
 
 #: Words of visible ASCII and Latin letters, which no normalisation but lower case changes.
@@ -81,9 +82,9 @@ class WordTokenizer:
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        for held in (self.remembered, self.pieces):
-            if len(held) > REMEMBERED:
-                held.clear()
+        if len(self.remembered) + len(self.pieces) > REMEMBERED:
+            self.remembered.clear()
+            self.pieces.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known = self.remembered
         new = [w for w in set().union(*split) if w not in known]
