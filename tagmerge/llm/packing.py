@@ -280,11 +280,14 @@ def pack(docs: DataFrame, tokenizer: WordTokenizer, capacity: int = CAPACITY, ke
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "packing")
-    tokenize(docs, tokenizer, capacity, keep_ids).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
+    tokenize(docs, tokenizer, capacity, keep_ids).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin"))
+    # Read back, its size is known: Spark broadcasts it if it is small, and no token ids are shuffled.
+    begins.write.parquet(f"{folder}/begins")
+    begins = spark.read.parquet(f"{folder}/begins")
     plan = make_plan({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
     shared = spark.sparkContext.broadcast(plan)
 
