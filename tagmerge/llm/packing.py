@@ -32,7 +32,7 @@ from tagmerge.workspace import new_run_dir
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
-#: Words, and pieces of words, whose tokens a task remembers before it starts afresh.
+#: Words, and pieces of words, whose tokens a Python worker remembers before it starts afresh.
 REMEMBERED = 500_000
 
 
@@ -82,7 +82,8 @@ class WordTokenizer:
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         if max(len(self.remembered), len(self.pieces)) > REMEMBERED:
-            self.forget()
+            self.remembered.clear()
+            self.pieces.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known = self.remembered
         new = [w for w in set().union(*split) if w not in known]
@@ -93,11 +94,6 @@ class WordTokenizer:
         known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, ids, strict=True))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    def forget(self) -> None:
-        """Free the memory of all remembered tokens."""
-        self.remembered.clear()
-        self.pieces.clear()
-
     def _encode_latin(self, words: list[str]) -> None:
         lowered = " ".join(words).lower().split(" ") if words else []
         # A word of letters alone is one piece; the others are split by the tokenizer's pattern.
@@ -267,7 +263,6 @@ def tokenize(docs: DataFrame, tokenizer: WordTokenizer, capacity: int = CAPACITY
                 if keep_ids:
                     columns.append(pa.array(ids, pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-        shared.value.forget()  # the Python worker lives on beside later stages
 
     return map_batches(docs.select("doc_id", "text"), run, schema)
 
