@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagmerge.operators.lookup import lookup_keys
 from tagmerge.plans.tables import read_table
+from tagmerge.workspace import new_run_dir
 
 
 def _tags(c: str = "tag") -> Column:
@@ -110,24 +113,88 @@ def count_audiences(index: DataFrame, audiences: dict[str, Holds]) -> DataFrame:
     return found.select("audience", F.coalesce("n", F.lit(0)).alias("n_devices"))
 
 
+def best_matches(devices: DataFrame, held: DataFrame, sizes: DataFrame, n_devices: int, most: int, cells: int = 1 << 22) -> DataFrame:
+    """Per list, every device that may be among the `most` with the greatest scores above 0.
+
+    `devices` has `did, tag, n_all, own`: its distinct tags, how many devices hold them, summed,
+    and the lists it is left out of. `held` has `list_name, one, n_list` and `sizes` has
+    `list_name, size`. A score for each list and device would be far more rows than either table,
+    so each task scores its devices against many lists at once and returns only its own best.
+    Lists are taken in blocks whose counts, lists times tags, are at most `cells`.
+    """
+    spark, lists = devices.sparkSession, sorted(map(tuple, sizes.select("list_name", "size").collect()))
+    step = max(1, cells // max(1, held.select("one").distinct().count())) if lists else 1
+    found = [spark.createDataFrame([], "list_name STRING, did STRING, score BIGINT")]
+    for begin in range(0, len(lists), step):
+        block = lists[begin : begin + step]
+        numbers = spark.createDataFrame([(name, n) for n, (name, _) in enumerate(block)], "list_name STRING, n INT")
+        counts = held.join(F.broadcast(numbers), "list_name").groupBy("one").agg(F.collect_list(F.struct("n", "n_list")).alias("held"))
+        found.append(_best_of_block(devices, counts.toArrow(), block, n_devices, most))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _best_of_block(devices: DataFrame, counts: pa.Table, block: list[tuple[str, int]], n_devices: int, most: int) -> DataFrame:
+    pairs = counts["held"].combine_chunks()
+    matrix = np.zeros((len(counts) + 1, len(block)), dtype=np.int64)  # the last row is for tags of no list
+    rows = np.repeat(np.arange(len(counts)), pc.list_value_length(pairs).to_numpy(zero_copy_only=False))
+    matrix[rows, pairs.flatten().field(0).to_numpy()] = pairs.flatten().field(1).to_numpy()
+    shared = devices.sparkSession.sparkContext.broadcast((counts["one"].combine_chunks(), matrix))
+    names, size = pa.array([name for name, _ in block], pa.string()), np.array([size for _, size in block], dtype=np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tags, held = shared.value
+        least = np.ones(len(size), dtype=np.int64)  # scores below are not among a list's best
+        best = pa.table({"n": pa.array([], pa.int64()), "did": pa.array([], pa.string()), "score": pa.array([], pa.int64())})
+
+        def trim(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by([("n", "ascending"), ("score", "descending"), ("did", "ascending")]).combine_chunks()
+            n = rows["n"].to_numpy()
+            place = np.arange(len(n)) - np.searchsorted(n, n)
+            last = np.flatnonzero(place == most - 1)
+            least[n[last]] = rows["score"].to_numpy()[last]
+            return rows.filter(pa.array(place < most))
+
+        for batch in batches:
+            for low in range(0, len(batch), 1000):
+                part = batch.slice(low, 1000)
+                own, tag = part["own"], part["tag"]
+                at = pc.fill_null(pc.index_in(tag.flatten(), tags), len(tags)).to_numpy(zero_copy_only=False)
+                starts = np.append(0, np.cumsum(pc.list_value_length(tag).to_numpy(zero_copy_only=False)))[:-1]
+                scores = np.add.reduceat(held[at], starts, axis=0) * n_devices - part["n_all"].to_numpy()[:, None] * size
+                listed = np.repeat(np.arange(len(part)), pc.fill_null(pc.list_value_length(own), 0).to_numpy(zero_copy_only=False))
+                place = pc.index_in(own.flatten(), names)
+                here = place.is_valid().to_numpy(zero_copy_only=False)
+                scores[listed[here], place.drop_null().to_numpy()] = 0
+                row, n = np.nonzero(scores >= least)
+                more = pa.table({"n": n, "did": part["did"].take(pa.array(row)), "score": scores[row, n]})
+                best = pa.concat_tables([best, more])
+                if len(best) > 2 * most * len(size):
+                    best = trim(best)
+        best = trim(best)
+        yield from pa.table({"list_name": names.take(best["n"].combine_chunks()), "did": best["did"], "score": best["score"]}).to_batches(10_000)
+
+    return devices.mapInArrow(run, "list_name STRING, did STRING, score BIGINT")
+
+
 def lookalike_devices(spark: SparkSession, data_dir: str, most: int = 1000) -> DataFrame:
     """The stored devices whose tags are most like those of each id list, without the list's own.
 
     A tag that a of a list's L devices and b of all N devices hold weighs a * N - b * L, and a
     device scores the sum of its tags' weights. That is N times its sum of a less L times its sum
-    of b, so only tags that a list has are joined with it. Equal tag sets are scored once.
+    of b; the latter is summed once for equal tag sets, whatever the number of lists.
     """
     table = read_table(spark, data_dir, "device_tags").select("did", F.sort_array(_tags()).alias("tag"))
     keys = lookup_keys(read_table(spark, data_dir, "lookup_lines")).select("list_name", "did").distinct()
-    own = keys.join(table, "did")
-    sizes = own.groupBy("list_name").agg(F.count("*").alias("size"))
-    held = own.select("list_name", F.explode("tag").alias("one")).groupBy("list_name", "one").agg(F.count("*").alias("n_list"))
-    everywhere = table.select(F.explode("tag").alias("one")).groupBy("one").agg(F.count("*").alias("n_all"))
+    listed = keys.join(table, "did")
+    sizes = listed.groupBy("list_name").agg(F.count("*").alias("size"))
+    held = listed.select("list_name", F.explode("tag").alias("one")).groupBy("list_name", "one").agg(F.count("*").alias("n_list"))
+    # Read back, its size is known: Spark broadcasts it if it is small, and no tag is shuffled for it.
+    folder = new_run_dir(spark, "tag_counts")
+    table.select(F.explode("tag").alias("one")).groupBy("one").agg(F.count("*").alias("n_all")).write.parquet(folder)
     sets = table.select("tag").distinct().select("tag", F.explode("tag").alias("one"))
-    common = sets.join(everywhere, "one").groupBy("tag").agg(F.sum("n_all").alias("n_all"))
-    shared = sets.join(held, "one").groupBy("list_name", "tag").agg(F.sum("n_list").alias("n_list"))
-    score = F.col("n_list") * F.lit(table.count()) - F.col("n_all") * F.col("size")
-    scored = shared.join(common, "tag").join(sizes, "list_name").select("list_name", "tag", score.alias("score")).where("score > 0")
-    found = table.join(scored, "tag").join(keys, ["list_name", "did"], "left_anti")
+    common = sets.join(spark.read.parquet(folder), "one").groupBy("tag").agg(F.sum("n_all").alias("n_all"))
+    own = keys.groupBy("did").agg(F.collect_list("list_name").alias("own"))
+    devices = table.join(common, "tag").join(own, "did", "left").select("did", "tag", "n_all", "own")
+    found = best_matches(devices, held, sizes, table.count(), most)
     order = Window.partitionBy("list_name").orderBy(F.desc("score"), "did")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("list_name", "rank", "did", "score")
