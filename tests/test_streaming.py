@@ -9,6 +9,7 @@ import pytest
 
 from tagmerge.functions import is_valid_key
 from tagmerge.operators.changes import apply_changes
+from tagmerge.operators.folds import fold_rows, start_table
 from tagmerge.operators.lookup import bulk_lookup
 from tagmerge.plans.device_loads import device_fold, merge_feed
 from tagmerge.plans.list_coverage import list_coverage
@@ -166,3 +167,24 @@ def test_decimal_columns_survive_snapshots(spark, scratch):
     spark.createDataFrame([(1, 1, "update", ["fees"], decimal.Decimal(5))], "seq bigint, id bigint, op string, column_names array<string>, fees decimal(38,0)").write.parquet(source)
     out = stream_changes(spark, source, table, f"{scratch}/fees_table", key="id", columns=("fees",))
     assert out.schema == table.schema and out.first()["fees"] == 5
+
+
+def test_a_merge_stores_its_own_keys_until_they_outgrow_the_table(spark, scratch):
+    table = spark.createDataFrame([(f"k{i}", [f"t{i}", "t"], i) for i in range(3000)], DEVICE_SCHEMA)
+    for operation in ("append", "remove", "upsert"):
+        stored, fold = BucketTable(spark, f"{scratch}/{operation}", ["did"], buckets=2), device_fold(operation, [("seq", "bigint")])
+        start_table(stored, fold, table)
+        records = [("k1", "t,b", 1, 5), ("k2", "t2", 2, 4), ("new", "x", 3, 3), ("k1", "c", 4, 2)]
+        rows = lambda some: feed_records(spark.createDataFrame(some, FEED_SCHEMA), ("seq",))
+        for n, record in enumerate(records):
+            fold_rows(stored, fold, rows([record]), f"load-{n}")
+            assert _as_dict(stored.read()) == _as_dict(merge_feed(table, rows(records[: n + 1]), operation))
+        newest = stored.newest()
+        assert set(newest.held.values()) == {1} and newest.added == [2, 3, 4, 5]
+        # Other changes of the table go on from all of that, and older versions stay readable.
+        stored.change(stored.touched(rows(records[:1])), lambda before: before.where("did <> 'k1'"))
+        assert _as_dict(stored.read()) == {k: v for k, v in _as_dict(stored.read(newest)).items() if k != "k1"}
+    large = [(f"m{i}", f"t{i},u{i}", 1, i) for i in range(9000)]
+    fold_rows(stored, fold, rows(large), "large")
+    fold_rows(stored, fold, rows(records), "next")
+    assert stored.newest().added == [] and stored.read().count() == 12_001
