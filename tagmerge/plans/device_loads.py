@@ -249,7 +249,7 @@ def replay_daily_loads(spark: SparkSession, data_dir: str, store_root: str | Non
 
     Days are loaded oldest first, each making a version of the table labelled `day-<date>`
     that stays readable; rows with NULL `ts` belong to no day. The feed is first written by
-    day, so that each load reads its own day only. A rerun with the same `store_root`
+    day, so that each load reads its own day only, and writes the keys of that day. A rerun with the same `store_root`
     resumes after the last day whose version is complete.
     """
     feed = read_table(spark, data_dir, "tag_feed").where("ts IS NOT NULL").withColumn("day", utc_day("ts"))
