@@ -16,7 +16,7 @@ from tagmerge.plans.list_coverage import list_coverage
 from tagmerge.plans.tables import DEVICE_SCHEMA
 from tagmerge.sources.bucket_table import BucketTable
 from tagmerge.sources.feed import feed_records
-from tagmerge.streaming.device_stream import stream_daily_feed, stream_feed_merge
+from tagmerge.streaming.device_stream import read_quarantine, stream_daily_feed, stream_feed_merge, stream_json_feed_merge
 from tagmerge.streaming.lookup_stream import stream_lookups
 from tagmerge.streaming.micro_batches import fold_stream
 from tagmerge.streaming.student_stream import stream_changes
@@ -188,3 +188,14 @@ def test_a_merge_stores_its_own_keys_until_they_outgrow_the_table(spark, scratch
     fold_rows(stored, fold, rows(large), "large")
     fold_rows(stored, fold, rows(records), "next")
     assert stored.newest().added == [] and stored.read().count() == 12_001
+
+
+def test_json_batches_leave_the_stored_table_where_it_is(spark, scratch):
+    table = spark.createDataFrame([(f"k{i}", [f"t{i}"], i) for i in range(3000)], DEVICE_SCHEMA)
+    lines = ['{"did": "k1", "tags": "a,b", "os": 7}', '{"did": "k1", "tags": "c"}', "not json"]
+    for n, line in enumerate(lines):
+        spark.createDataFrame([(line,)], "line STRING").coalesce(1).write.text(f"{scratch}/feed/{n}")
+    out = _as_dict(stream_json_feed_merge(spark, f"{scratch}/feed", table, f"{scratch}/table", max_files_per_trigger=1))
+    assert out == _as_dict(table) | {"k1": (["a", "b", "c", "t1"], None)}
+    assert set(BucketTable(spark, f"{scratch}/table", ["did"]).newest().held.values()) == {1}
+    assert [r.line for r in read_quarantine(spark, f"{scratch}/table").collect()] == ["not json"]
