@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tagmerge.llm.words import map_batches, slices
+from tagmerge.llm.words import keep_for_next_task, map_batches, slices
 from tagmerge.workspace import new_run_dir
 
 CAPACITY = 2048
@@ -82,8 +82,7 @@ class WordTokenizer:
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         if max(len(self.remembered), len(self.pieces)) > REMEMBERED:
-            self.remembered.clear()
-            self.pieces.clear()
+            self.forget()
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known = self.remembered
         new = [w for w in set().union(*split) if w not in known]
@@ -94,6 +93,11 @@ class WordTokenizer:
         known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, ids, strict=True))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def forget(self) -> None:
+        """Free the memory of all remembered tokens."""
+        self.remembered.clear()
+        self.pieces.clear()
+
     def _encode_latin(self, words: list[str]) -> None:
         lowered = " ".join(words).lower().split(" ") if words else []
         # A word of letters alone is one piece; the others are split by the tokenizer's pattern.
@@ -244,6 +248,7 @@ def tokenize(docs: DataFrame, tokenizer: WordTokenizer, capacity: int = CAPACITY
         schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_for_next_task(__name__, shared.value.forget)
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             for piece in slices(batch):

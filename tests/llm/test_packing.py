@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tagmerge.llm import packing
+from tagmerge.llm.words import free_kept, keep_for_next_task
 from tests.llm.test_byte_pairs import ODD, folder
 
 
@@ -65,3 +66,13 @@ def test_pack_keeps_all_tokens_of_odd_rows(spark, tokenizer):
     assert all(zlib.crc32(np.array(i, "<u4").tobytes()) == c for i, c in zip(out.ids, out.ids_crc32, strict=True))
     assert out.sequence_id.nunique() == 3
     assert packing.pack(docs.limit(0), tokenizer).count() == 0
+
+
+def test_workers_free_remembered_tokens_before_other_work():
+    freed = []
+    keep_for_next_task("packing", lambda: freed.append("packing"))
+    free_kept("packing")
+    assert freed == []
+    free_kept("passages")
+    free_kept("passages")
+    assert freed == ["packing"]
