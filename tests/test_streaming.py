@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import threading
 
 import pytest
 
@@ -199,3 +200,34 @@ def test_json_batches_leave_the_stored_table_where_it_is(spark, scratch):
     assert out == _as_dict(table) | {"k1": (["a", "b", "c", "t1"], None)}
     assert set(BucketTable(spark, f"{scratch}/table", ["did"]).newest().held.values()) == {1}
     assert [r.line for r in read_quarantine(spark, f"{scratch}/table").collect()] == ["not json"]
+
+
+def test_a_batch_is_merged_while_other_rows_are_set_aside(spark, scratch):
+    source, merging, together = f"{scratch}/feed", threading.Event(), []
+    _write_batch(spark, BATCHES[0], source)
+    stream = feed_records(spark.readStream.schema(FEED_SCHEMA).parquet(source), ("seq",))
+
+    def valid(batch):
+        merging.set()
+        return batch
+
+    stored, fold = BucketTable(spark, f"{scratch}/table", ["did"]), device_fold("append", [("seq", "bigint")])
+    out = fold_stream(stream, stored, fold, _table(spark), on_batch=lambda batch, label: together.append(merging.wait(20)), valid=valid)
+    assert together == [True]
+    assert _as_dict(out) == {"k1": (["a", "b", "old"], 1), "k2": (["x"], 5), "k9": (["keep"], 9)}
+
+
+def test_a_batch_fails_if_its_rows_cannot_be_set_aside(spark, scratch):
+    source = f"{scratch}/feed"
+    _write_batch(spark, BATCHES[0], source)
+    stream = feed_records(spark.readStream.schema(FEED_SCHEMA).parquet(source), ("seq",))
+    stored, fold = BucketTable(spark, f"{scratch}/table", ["did"]), device_fold("append", [("seq", "bigint")])
+
+    def fail(batch, label):
+        raise OSError("no space for rows set aside")
+
+    with pytest.raises(Exception, match="no space for rows set aside"):
+        fold_stream(stream, stored, fold, _table(spark), on_batch=fail)
+    set_aside = []
+    out = fold_stream(stream, stored, fold, None, on_batch=lambda batch, label: set_aside.append(batch.count()))
+    assert set_aside == [2] and _as_dict(out)["k2"] == (["x"], 5)
