@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tagmerge.llm.words import keep_for_next_task, map_batches, slices
+from tagmerge.llm.words import keep_for_next_task, map_batches, release_memory, slices
 from tagmerge.workspace import new_run_dir
 
 CAPACITY = 2048
@@ -85,7 +85,7 @@ class WordTokenizer:
             self.forget()
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known = self.remembered
-        new = [w for w in set().union(*split) if w not in known]
+        new = list(set().union(*split).difference(known))
         if self.pattern:
             self._encode_latin(new if _LATIN.fullmatch("".join(new)) and "" not in new else [w for w in new if _LATIN.fullmatch(w)])
             new = [w for w in new if w not in known]
@@ -116,7 +116,7 @@ class WordTokenizer:
                 own.append(held[piece])
 
     def _encode_pieces(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.pieces]
+        new = list(pieces.difference(self.pieces))
         if new:
             spelled = [p if p.isascii() else p.encode().decode("latin-1").translate(self.letters) for p in new]
             encoded = self.model.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
@@ -268,6 +268,7 @@ def tokenize(docs: DataFrame, tokenizer: WordTokenizer, capacity: int = CAPACITY
                 if keep_ids:
                     columns.append(pa.array(ids, pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            release_memory()
 
     return map_batches(docs.select("doc_id", "text"), run, schema)
 

@@ -1,4 +1,7 @@
+import re
 import zlib
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -7,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tagmerge.llm import packing
-from tagmerge.llm.words import free_kept, keep_for_next_task
+from tagmerge.llm.words import free_kept, keep_for_next_task, map_batches
 from tests.llm.test_byte_pairs import ODD, folder
 
 
@@ -76,3 +79,21 @@ def test_workers_free_remembered_tokens_before_other_work():
     free_kept("passages")
     free_kept("passages")
     assert freed == ["packing"]
+
+
+def test_tasks_give_unused_memory_back(spark):
+    def held_mb():
+        return int(re.search(r"VmRSS:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    kept = []
+
+    def run(batches):
+        chunks = [bytes([n % 256]) * 2000 for n in range(100_000)]
+        kept.append(chunks[-1])  # what lies before it in memory is free, but not at the end
+        del chunks
+        yield from batches
+
+    task = map_batches(SimpleNamespace(sparkSession=spark, mapInArrow=lambda task, schema: task), run, "n long")
+    before = held_mb()
+    assert list(task(iter([]))) == []
+    assert held_mb() - before < 50
